@@ -270,16 +270,19 @@ def action_block(
 # ----------------------------------------------------------------------------- salary
 
 
-def salary_rows_in_years(salary_ranks: DataFrame, first: int, last: int) -> DataFrame:
-    """Distinct salary rows of years ``first..last``, hash-partitioned by officer once.
+def salary_rows_in_years(salary_ranks: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """Distinct salary rows of years ``first..last`` (all years for None), hash-partitioned by officer once.
 
     Partitioning by UID up front lets the de-duplication and the per-(UID, year) and
     per-UID aggregations that follow run without another shuffle; an officer has at
     most a few rows per year, so UID is not a skewed key here.
     """
     cols = ["UID", "year", "rank", "pay_grade", "salary", "spp_date"]
+    keep = F.col("UID").isNotNull()
+    if first is not None and last is not None:
+        keep = keep & F.col("year").between(first, last)
     return (
-        salary_ranks.where(F.col("year").between(first, last) & F.col("UID").isNotNull())
+        salary_ranks.where(keep)
         .select(*cols)
         .repartition("UID")
         .dropDuplicates(cols)

@@ -61,3 +61,14 @@ def party_rows(first: int, last: int) -> str:
 
 def t1_reports(first: int, last: int) -> str:
     return f"SELECT trr_id FROM trr_main WHERE year({valid_date('trr_date')}) BETWEEN {first} AND {last}"
+
+
+def population(first: int, last: int, target_first: int) -> str:
+    """Profiles accused in first..last and still serving after target_first (UID and resignation date)."""
+    return (
+        f"SELECT p.UID, {valid_date('p.resignation_date')} AS resignation_date FROM officer_profiles p "
+        f"WHERE p.UID IN (SELECT a.UID FROM ({complaints_once(first, last)}) c "
+        "JOIN complaints_accused a USING (cr_id) WHERE a.UID IS NOT NULL) "
+        f"AND ({valid_date('p.resignation_date')} IS NULL "
+        f"OR year({valid_date('p.resignation_date')}) > {target_first})"
+    )
