@@ -89,6 +89,10 @@ def min_instances_per_node(min_samples_split: int) -> int:
 def make_estimator(c: Candidate, n_train: int):
     """The Spark ML estimator of a candidate; ``n_train`` scales the logistic penalty.
 
+    Trees cache each row's node id between levels instead of shipping the growing trees
+    to every task at every level (much faster for large forests; the id cache is
+    checkpointed to ``spark.checkpoint.dir`` when one is set).
+
     Logistic: the C-form objective C * sum(loss) + |w|^2 / 2 equals, divided by C * n, Spark's
     mean(loss) + regParam / 2 * |w|^2 with regParam = 1 / (C * n); features are already
     scaled, so Spark's internal standardisation is off.
@@ -105,12 +109,14 @@ def make_estimator(c: Candidate, n_train: int):
         return DecisionTreeClassifier(
             featuresCol=FEATURES, labelCol=LABEL, impurity=c.get("criterion"), maxDepth=c.get("max_depth"),
             minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")), seed=TREE_SEED,
+            cacheNodeIds=True,
         )
     if c.family == "forest":
         return RandomForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, impurity=c.get("criterion"),
             maxDepth=c.get("max_depth"), minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")),
             numTrees=c.get("trees"), featureSubsetStrategy="sqrt", seed=FOREST_SEED,
+            cacheNodeIds=True,
         )
     raise ValueError(f"unknown family {c.family}")
 

@@ -33,6 +33,8 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -43,13 +45,13 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
-            "so lineage can be cut and recovered after an executor loss"
-        )
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` of the session.
+
+    When the session names none, a ``checkpoints`` folder of the store is used (the store
+    lives in the session's warehouse, a shared file system on a cluster). The folder is
+    also registered as the checkpoint folder of the Spark context.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or store_path(spark, "checkpoints")
     spark.sparkContext.setCheckpointDir(path)
     return path
 
