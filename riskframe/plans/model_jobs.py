@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from riskframe.operators import evaluation as ev
 from riskframe.operators.parties import party_rows, with_party_flags
 from riskframe.operators import blocks
-from riskframe.operators.prep import PrepParams, apply_prep, assemble, fit_prep, in_test
+from riskframe.operators.prep import PrepParams, apply_prep, assemble, fit_prep, in_test, in_test_sql
 from riskframe.operators.ranking import balanced_folds
 from riskframe.operators.spine import population
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
@@ -481,3 +481,45 @@ def score_officers(
         spark, out.withColumn("model_version", F.lit(version)), "scores", source_tag(source_dir), window.label
     )
     return stored.select("UID", "probability", "prediction")
+
+
+# ----------------------------------------------------------------------------- SQL statements of the preparation jobs
+
+_POP_SQL = f"""
+SELECT p.UID, p.birth_year, p.race,
+       CAST(epoch({{start}}) AS DOUBLE) AS start_date_timestamp, {in_test_sql('p.UID')} AS in_test
+FROM officer_profiles p JOIN ({{population}}) a ON a.UID = p.UID
+"""
+
+
+def _pop_sql() -> str:
+    from riskframe.plans import sql_parts as q
+
+    return _POP_SQL.format(start=q.valid_date("p.start_date"), population=q.population(2012, 2015, 2015))
+
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT UID, in_test FROM ({_pop_sql()})"
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH pop AS ({_pop_sql()}),
+med AS (SELECT median(birth_year) AS mb, median(start_date_timestamp) AS ms FROM pop WHERE NOT in_test)
+SELECT UID, in_test, coalesce(birth_year, mb) AS birth_year, coalesce(start_date_timestamp, ms) AS start_date_timestamp
+FROM pop, med
+"""
+
+NORMALIZE_FEATURES_SQL = f"""
+WITH f AS ({IMPUTE_MEDIAN_SQL}),
+s AS (SELECT avg(birth_year) AS ab, stddev_pop(birth_year) AS sb,
+             avg(start_date_timestamp) AS a_s, stddev_pop(start_date_timestamp) AS ss FROM f WHERE NOT in_test)
+SELECT UID, in_test,
+       (birth_year - ab) / (CASE WHEN coalesce(sb, 0) = 0 THEN 1 ELSE sb END) AS birth_year_norm,
+       (start_date_timestamp - a_s) / (CASE WHEN coalesce(ss, 0) = 0 THEN 1 ELSE ss END) AS start_date_timestamp_norm
+FROM f, s
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH pop AS ({_pop_sql()}),
+cats AS (SELECT DISTINCT coalesce(race, 'None') AS cat FROM pop WHERE NOT in_test)
+SELECT UID, in_test, 'x0_' || cat AS feature, CASE WHEN coalesce(race, 'None') = cat THEN 1.0 ELSE 0.0 END AS value
+FROM pop, cats
+"""

@@ -118,3 +118,16 @@ def feature_table_upsert(
         .parquet(path)
     )
     return spark.read.parquet(path)
+
+
+def _complaints_upsert_sql() -> str:
+    from riskframe.plans.sql_parts import valid_date
+
+    return (
+        "SELECT DISTINCT cr_id, "
+        f"{valid_date('incident_date')} AS incident_date, {valid_date('complaint_date')} AS complaint_date, "
+        f"{valid_date('closed_date')} AS closed_date, beat, location, full_address FROM complaints"
+    )
+
+
+COMPLAINTS_UPSERT_SQL = _complaints_upsert_sql()
