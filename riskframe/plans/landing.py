@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions.dates import is_bad_date_text, parse_date_text
 from riskframe.plans.storage import write_table
@@ -68,34 +67,39 @@ def typed(name: str, df: DataFrame) -> DataFrame:
 def load_raw_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Land every source as a typed Parquet table and report rows, bad dates and null keys per source.
 
-    The counts are observed metrics of the landing write itself (``DataFrame.observe``),
-    so each source is scanned once for both. Bad date texts go to a quarantine table.
+    Each source is written once as a typed table and once as its quarantine of bad date
+    texts (one row per bad text). The report is read back from those two stored tables:
+    the row count comes from Parquet footers, the null-key count scans one column, and the
+    bad-date count is the quarantine size, so no source is scanned a second time. (Observed
+    metrics would avoid the read-back, but they attach state to the session that Spark ML
+    4.1 models with a training summary can no longer serialize.)
     """
-    out = []
+    reports = []
     for name in SOURCES:
         raw = read_table(spark, source_dir, name, fmt)
         key = SCHEMAS[name].fields[0].name
-        cols = DATE_COLUMNS.get(name, ())
-        bad = reduce(lambda a, b: a + b, [is_bad_date_text(c).cast("long") for c in cols], F.lit(0).cast("long"))
-        obs = Observation(f"landing_{name}")
-        observed = raw.observe(
-            obs,
+        landed = spark.read.parquet(write_table(spark, typed(name, raw), "landing", name))
+        # Global aggregates: exactly one row per source, also when the source is empty.
+        counts = landed.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("bad_dates"),
             F.count_if(F.col(key).isNull()).alias("null_first"),
-        )
-        write_table(spark, typed(name, observed), "landing", name)
-        if cols:
-            write_table(spark, _bad_dates(name, raw), "landing_quarantine", name)
-        m = obs.get
-        out.append((name, int(m["rows"]), int(m["bad_dates"]), int(m["null_first"])))
-    schema = T.StructType([
-        T.StructField("source", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("bad_dates", T.LongType()),
-        T.StructField("null_first", T.LongType()),
-    ])
-    return spark.createDataFrame(out, schema)
+        ).select(F.lit(name).alias("source"), "*")
+        if name in DATE_COLUMNS:
+            path = write_table(spark, _bad_dates(name, raw), "landing_quarantine", name)
+            bad = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("bad_dates")).select(
+                F.lit(name).alias("source"), "*"
+            )
+            # Both sides hold exactly one row with the same source name.
+            counts = counts.join(bad, "source", "left")
+        else:
+            counts = counts.withColumn("bad_dates", F.lit(0))
+        reports.append(counts.select(
+            "source",
+            F.col("rows").cast("long").alias("rows"),
+            F.coalesce(F.col("bad_dates"), F.lit(0)).cast("long").alias("bad_dates"),
+            F.col("null_first").cast("long").alias("null_first"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _load_raw_sources_sql() -> str:

@@ -137,7 +137,10 @@ def label_counts(df: DataFrame) -> tuple[int, int]:
 def fit(c: Candidate, train: DataFrame):
     n_pos, n_neg = label_counts(train)
     data = with_balanced_weight(train, n_pos, n_neg) if c.family == "forest" else train
-    return make_estimator(c, n_pos + n_neg).fit(data)
+    model = make_estimator(c, n_pos + n_neg).fit(data)
+    # A fitted forest keeps a training summary that refers to the session; its copy keeps the
+    # trees but not the summary, so scoring tasks do not have to serialize it.
+    return model.copy() if c.family == "forest" else model
 
 
 def score(model, rows: DataFrame, keep: Sequence[str] = ("UID", LABEL)) -> DataFrame:
