@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.rules import complaint_bin
+from riskframe.functions.rules import COMPLAINT_BINS, complaint_bin
 from riskframe.operators import blocks
 from riskframe.operators.parties import party_rows, with_party_flags
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
@@ -86,6 +86,24 @@ FROM ({q.party_rows(2012, 2014)}) WHERE UID IS NOT NULL GROUP BY UID
 """
 
 
+def complaint_bin_counts(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
+    """Per officer: observation-period party rows in each complaint bin, one column per bin.
+
+    The bins are a fixed list, so this is one hash aggregation with a conditional count per
+    bin (partial counts are combined map-side before the shuffle on UID).
+    """
+    src = Sources(spark, source_dir)
+    block = blocks.complaint_block(with_party_flags(_t1_rows(src, window)))
+    return block.select("UID", *[F.col(f"`{b}`") for b in COMPLAINT_BINS])
+
+
+COMPLAINT_BIN_COUNTS_SQL = (
+    "SELECT UID, "
+    + ", ".join(f"count(*) FILTER (WHERE bin = '{b}') AS \"{b}\"" for b in COMPLAINT_BINS)
+    + f" FROM ({q.party_rows(2012, 2014)}) WHERE UID IS NOT NULL GROUP BY UID"
+)
+
+
 def check_discipline(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
     """Officers with observation-period suspension days but no sustained row (empty = check passes)."""
     src = Sources(spark, source_dir)

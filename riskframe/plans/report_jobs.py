@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.rules import ACTION_COMBOS
 from riskframe.operators import blocks
 from riskframe.operators.spine import population
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
@@ -87,6 +88,24 @@ FROM ({_PAIRS_SQL}) WHERE UID IS NOT NULL GROUP BY UID
 """
 
 
+def action_combo_columns(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
+    """Per officer with an action pair: one count column per resistance x force combination.
+
+    Pairs are never materialised: actions are counted per (report, combination) and officer
+    rows per (report, officer) before the join, so a report with many officers and many
+    actions costs one row per combination, not the product.
+    """
+    src = Sources(spark, source_dir)
+    return blocks.action_block(src.trr_main, src.trr_officers, src.trr_actions, *window.t1)
+
+
+ACTION_COMBO_COLUMNS_SQL = (
+    "SELECT UID, "
+    + ", ".join(f"count(*) FILTER (WHERE combo = '{c}') AS \"{c}\"" for c in ACTION_COMBOS)
+    + f" FROM ({_PAIRS_SQL}) WHERE UID IS NOT NULL GROUP BY UID"
+)
+
+
 def _pairs_per_report_officer(src: Sources, window: StudyWindow) -> DataFrame:
     """Per (report, officer): number of member-action pairs (officer rows x member actions)."""
     acts = blocks.member_actions(src.trr_actions).groupBy("trr_id").agg(F.count(F.lit(1)).alias("n"))

@@ -16,6 +16,7 @@ CASES = [
     (cj.suspension_days, cj.SUSPENSION_DAYS_SQL),
     (cj.discipline_counts, cj.DISCIPLINE_COUNTS_SQL),
     (cj.check_discipline, cj.CHECK_DISCIPLINE_SQL),
+    (cj.complaint_bin_counts, cj.COMPLAINT_BIN_COUNTS_SQL),
     (cj.target_severe, cj.TARGET_SEVERE_SQL),
     (cj.target_flags_rows, cj.TARGET_FLAGS_ROWS_SQL),
     (cj.complaint_category_counts, cj.COMPLAINT_CATEGORY_COUNTS_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (rj.report_counts, rj.REPORT_COUNTS_SQL),
     (rj.describe_trr_total, rj.DESCRIBE_TRR_TOTAL_SQL),
     (rj.action_bins, rj.ACTION_BINS_SQL),
+    (rj.action_combo_columns, rj.ACTION_COMBO_COLUMNS_SQL),
     (rj.action_columns_sum, rj.ACTION_COLUMNS_SUM_SQL),
     (rj.actions_per_report, rj.ACTIONS_PER_REPORT_SQL),
     (rj.report_coverage, rj.REPORT_COVERAGE_SQL),
