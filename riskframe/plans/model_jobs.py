@@ -284,7 +284,7 @@ def run_grid_search(
     window: StudyWindow = W,
     scale: bool | None = None,
     grid: Sequence[mdl.Candidate] | None = None,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ):
     """Cross-validate a family's grid on training officers, refit the choice on all train and save it."""
     if scale is None:

@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.evaluation import positive_probability
@@ -86,7 +86,33 @@ def min_instances_per_node(min_samples_split: int) -> int:
     return max(1, int(min_samples_split) // 2)
 
 
-def make_estimator(c: Candidate, n_train: int):
+def _memory_mb(text: str) -> int:
+    """Megabytes of a Spark memory setting such as ``4g`` or ``512m``."""
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] == "b":
+        text = text[:-1]
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Node-statistics buffer per task for tree training (Spark ML's ``maxMemoryInMB``).
+
+    Large forests are trained level by level over groups of nodes whose statistics fit this
+    buffer; a bigger buffer means fewer passes over the data. It is a quarter of a task's
+    share of executor memory (driver memory in local mode), kept within 256..1024 MB.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    share = _memory_mb(memory) // max(1, cores)
+    return int(min(1024, max(256, share // 4)))
+
+
+def make_estimator(c: Candidate, n_train: int, memory_mb: int = 256):
     """The Spark ML estimator of a candidate; ``n_train`` scales the logistic penalty.
 
     Trees cache each row's node id between levels instead of shipping the growing trees
@@ -109,14 +135,14 @@ def make_estimator(c: Candidate, n_train: int):
         return DecisionTreeClassifier(
             featuresCol=FEATURES, labelCol=LABEL, impurity=c.get("criterion"), maxDepth=c.get("max_depth"),
             minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")), seed=TREE_SEED,
-            cacheNodeIds=True,
+            cacheNodeIds=True, maxMemoryInMB=memory_mb,
         )
     if c.family == "forest":
         return RandomForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, impurity=c.get("criterion"),
             maxDepth=c.get("max_depth"), minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")),
             numTrees=c.get("trees"), featureSubsetStrategy="sqrt", seed=FOREST_SEED,
-            cacheNodeIds=True,
+            cacheNodeIds=True, maxMemoryInMB=memory_mb,
         )
     raise ValueError(f"unknown family {c.family}")
 
@@ -137,7 +163,7 @@ def label_counts(df: DataFrame) -> tuple[int, int]:
 def fit(c: Candidate, train: DataFrame):
     n_pos, n_neg = label_counts(train)
     data = with_balanced_weight(train, n_pos, n_neg) if c.family == "forest" else train
-    model = make_estimator(c, n_pos + n_neg).fit(data)
+    model = make_estimator(c, n_pos + n_neg, tree_memory_mb(train.sparkSession)).fit(data)
     # A fitted forest keeps a training summary that refers to the session; its copy keeps the
     # trees but not the summary, so scoring tasks do not have to serialize it.
     return model.copy() if c.family == "forest" else model
@@ -174,9 +200,16 @@ class CvResult:
 
 
 def cross_validate(
-    train: DataFrame, candidates: Sequence[Candidate], k: int = 5, parallelism: int = 8
+    train: DataFrame, candidates: Sequence[Candidate], k: int = 5, parallelism: int | None = None
 ) -> list[CvResult]:
-    """Mean fold metrics of every candidate; ``train`` carries ``fold``, ``label`` and ``features``."""
+    """Mean fold metrics of every candidate; ``train`` carries ``fold``, ``label`` and ``features``.
+
+    The matrix has one row per officer, so a single fit uses few tasks; (candidate, fold)
+    fits are submitted concurrently to fill the cluster. By default as many fits run at once
+    as the cluster has task slots, up to 64.
+    """
+    if parallelism is None:
+        parallelism = min(64, train.sparkSession.sparkContext.defaultParallelism)
     folds = [(train.where(F.col(FOLD) != f), train.where(F.col(FOLD) == f)) for f in range(k)]
 
     def run(task):

@@ -106,3 +106,14 @@ def test_score_officers_is_repeatable(spark, src):
     second = {r["UID"]: r["probability"] for r in mj.score_officers(spark, src).collect()}
     assert first and first == second
     assert all(0.0 <= p <= 1.0 for p in first.values())
+
+
+def test_memory_settings_are_read_in_megabytes():
+    assert mdl._memory_mb("4g") == 4096
+    assert mdl._memory_mb("512m") == 512
+    assert mdl._memory_mb("2gb") == 2048
+    assert mdl._memory_mb(str(3 * 1024 * 1024)) == 3
+
+
+def test_tree_buffer_stays_within_bounds(spark):
+    assert 256 <= mdl.tree_memory_mb(spark) <= 1024
