@@ -7,7 +7,7 @@ large share of the rows costs one partial row per input partition, not one giant
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,6 +142,35 @@ def victim_shares(party: DataFrame, victims: DataFrame, demographic: str) -> Dat
 SHARE_PREFIX = "Pcnt Complaints Against "
 
 
+def victim_share_block(
+    party: DataFrame, victims: DataFrame, demographics: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Per officer: ``Pcnt Complaints Against <value>`` for every listed value of every demographic.
+
+    One pass for all demographics: victims are counted per complaint (rows with a known value
+    and rows per listed value), accused rows per (complaint, officer), and the two meet in a
+    single join on ``cr_id``, so the m:n pairs are never built and a complaint with many
+    victims or many accused costs one row per side. A share is the officer's pairs with the
+    value over its pairs with any known value of that demographic: 0 when the officer has
+    known pairs but none with the value, null when it has no known pair.
+    """
+    acc = party.where(F.col("UID").isNotNull()).groupBy("cr_id", "UID").agg(F.count(F.lit(1)).alias("_a"))
+    counts = []
+    for d, (demo, values) in enumerate(demographics.items()):
+        counts.append((f"_k{d}", F.col(demo).isNotNull()))
+        counts += [(f"_v{d}_{i}", F.col(demo) == F.lit(v)) for i, v in enumerate(values)]
+    vic = victims.groupBy("cr_id").agg(*[F.count_if(cond).alias(name) for name, cond in counts])
+    pairs = acc.join(vic, "cr_id").groupBy("UID").agg(
+        *[F.sum(F.col("_a") * F.col(name)).alias(name) for name, _ in counts]
+    )
+    shares = [
+        F.try_divide(F.col(f"_v{d}_{i}"), F.col(f"_k{d}")).alias(SHARE_PREFIX + v)
+        for d, values in enumerate(demographics.values())
+        for i, v in enumerate(values)
+    ]
+    return pairs.select("UID", *shares)
+
+
 def share_columns(shares: DataFrame, demographic: str, values: Sequence[str]) -> DataFrame:
     """Wide form: one ``Pcnt Complaints Against <value>`` column per value, null when absent."""
     wide = shares.groupBy("UID").pivot(demographic, list(values)).agg(F.first("share"))

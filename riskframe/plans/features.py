@@ -96,8 +96,7 @@ def build_features(
         gender_values = category_values(victims, "gender")
 
     complaint = checked_discipline(blocks.complaint_block(t1))
-    race = _wide_shares(blocks.victim_shares(t1, victims, "race"), "race", race_values)
-    gender = _wide_shares(blocks.victim_shares(t1, victims, "gender"), "gender", gender_values)
+    shares = blocks.victim_share_block(t1, victims, {"race": list(race_values), "gender": list(gender_values)})
     filed = blocks.officer_filed_block(t1, src.officer_filed_complaints)
     salary, _ = blocks.salary_block(src.salary_ranks, t1a, t1b)
     settlement = blocks.settlement_block(src.settlements, t1a, t1b)
@@ -113,7 +112,7 @@ def build_features(
     continuous = share_cols + ["average_salary", "salary_change"] + zero
 
     df = pop
-    for block in (race, gender, salary, settlement, reports, actions, complaint, filed, label):
+    for block in (shares, salary, settlement, reports, actions, complaint, filed, label):
         df = df.join(block, "UID", "left")
     out = df.select(
         F.coalesce(F.col(TARGET), F.lit(False)).alias(TARGET),
@@ -126,15 +125,6 @@ def build_features(
     return FeatureFrame(out, continuous, zero)
 
 
-def _wide_shares(shares: DataFrame, demographic: str, values: Sequence[str]) -> DataFrame:
-    """One share column per value; 0 for a value the officer has no pair with, null without any pair."""
-    wide = shares.groupBy("UID").pivot(demographic, list(values)).agg(F.first("share"))
-    return wide.select(
-        "UID",
-        *[F.coalesce(F.col(f"`{v}`"), F.lit(0.0)).alias(blocks.SHARE_PREFIX + v) for v in values],
-    )
-
-
 def feature_table_path_parts(source_dir: str, window: StudyWindow) -> tuple[str, ...]:
     return ("features", source_tag(source_dir), window.label)
 

@@ -166,3 +166,42 @@ def test_balanced_folds_law_with_skewed_labels(spark):
     for sizes in by_label.values():
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
     assert sum(by_label[True]) == 100 and sum(by_label[False]) == 900
+
+
+def test_victim_share_block_against_brute_force(spark):
+    from collections import Counter
+
+    from riskframe.operators.blocks import SHARE_PREFIX, victim_share_block
+
+    party = [
+        ("c1", 1), ("c1", 1), ("c1", 2),   # officer 1 accused twice on the same complaint
+        ("c2", 1),
+        ("c3", 3),                          # only victims of unknown race and gender
+        ("c4", 4),                          # complaint without victims
+        ("c5", None),                       # unaccused complaint
+    ]
+    victims = [
+        ("c1", "BLACK", "MALE"), ("c1", "WHITE", None), ("c1", "BLACK", "FEMALE"),
+        ("c2", "HISPANIC", "MALE"), ("c2", None, "MALE"),
+        ("c3", None, None),
+        ("c5", "BLACK", "MALE"),
+    ]
+    p = spark.createDataFrame(party, "cr_id string, UID long")
+    v = spark.createDataFrame(victims, "cr_id string, race string, gender string")
+    demos = {"race": ["BLACK", "HISPANIC", "WHITE"], "gender": ["MALE"]}
+    got = {r["UID"]: r.asDict() for r in victim_share_block(p, v, demos).collect()}
+
+    want = {}
+    for uid in {u for _, u in party if u is not None}:
+        row = {}
+        for d, (demo, values) in enumerate(demos.items()):
+            pairs = Counter(vr[1 + d] for c, u in party if u == uid for vr in victims if vr[0] == c)
+            known = sum(n for val, n in pairs.items() if val is not None)
+            for val in values:
+                row[SHARE_PREFIX + val] = pairs[val] / known if known else None
+        if any(pair_c == c for c, u in party if u == uid for pair_c, *_ in victims):
+            want[uid] = row
+    assert set(got) == set(want)
+    for uid, row in want.items():
+        for col, val in row.items():
+            assert got[uid][col] == pytest.approx(val) if val is not None else got[uid][col] is None, (uid, col)
