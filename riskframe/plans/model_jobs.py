@@ -175,12 +175,24 @@ def _fit_on_train(m: Matrix, candidate: mdl.Candidate):
 # ----------------------------------------------------------------------------- fixed forest and evaluation
 
 
+_FIXED_FORESTS: dict = {}
+
+
 def _fixed_forest(spark: SparkSession, source_dir: str, window: StudyWindow, save: bool = True):
+    """The fixed-setting forest on the session's matrix, fitted (and saved) once per session.
+
+    The fit is seeded and the matrix is the same for every evaluation job of a session, so
+    the sweep, curve and report jobs share one model instead of refitting it.
+    """
     m = build_matrix(spark, source_dir, window, scale=True)
-    model = _fit_on_train(m, mdl.BEST_FOREST)
-    if save:
-        save_model(spark, model, m.params, "forest_fixed", source_dir, window)
-    return m, model
+    key = (spark.sparkContext.applicationId, source_dir, window)
+    if key not in _FIXED_FORESTS:
+        _FIXED_FORESTS[key] = [_fit_on_train(m, mdl.BEST_FOREST), False]
+    entry = _FIXED_FORESTS[key]
+    if save and not entry[1]:
+        save_model(spark, entry[0], m.params, "forest_fixed", source_dir, window)
+        entry[1] = True
+    return m, entry[0]
 
 
 def _fixed_forest_scores(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
