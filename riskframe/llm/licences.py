@@ -13,20 +13,15 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.tables import read_table
 
-#: Spellings that licence texts treat as equal, and the one that is kept.
+#: Spellings that licence texts treat as equal, and the one that is kept; parts of words count too.
 EQUIVALENT = {
     "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "sublicence": "sublicense",
     "organisation": "organization",
-    "authorisation": "authorization",
-    "authorised": "authorized",
+    "authoris": "authoriz",
     "favour": "favor",
     "non commercial": "noncommercial",
     "merchantibility": "merchantability",
     "copyright holder": "copyright owner",
-    "copyright holders": "copyright owners",
     "https": "http",
 }
 
@@ -95,13 +90,11 @@ COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces; line ends stay, a blank line stands between paragraphs."""
+    """Lower-case words with single spaces between them. Line ends stay; null becomes empty."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    spellings = "|".join(sorted(EQUIVALENT, key=len, reverse=True))
-    for other in sorted(EQUIVALENT, key=len, reverse=True):
-        # the replacement runs only on texts that hold the spelling
-        text = F.when(F.contains(text, F.lit(other)), F.regexp_replace(text, rf"\b{other}\b", EQUIVALENT[other])).otherwise(text) if spellings else text
+    for other, kept in EQUIVALENT.items():
+        text = F.replace(text, F.lit(other), F.lit(kept))
     return text
 
 
@@ -110,35 +103,41 @@ def one_line(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, licence) of the known texts: some twenty rows, fixed by KNOWN."""
-    rows = [(licence, text) for licence, texts in KNOWN.items() for text in texts]
-    known = spark.createDataFrame(rows, "licence string, text string")
-    return known.select(F.xxhash64(one_line(canonical(F.col("text")))).alias("short"), F.sha2(one_line(canonical(F.col("text"))), 256).alias("digest"), "licence").distinct()
+    """(digest, size, licence) of the known texts: as many rows as KNOWN has texts."""
+    texts = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name in KNOWN for text in KNOWN[name]]
+    known = spark.range(1).select(F.explode(F.array(*texts)).alias("known"))
+    text = one_line(canonical(F.col("known.text")))
+    return known.select(F.sha2(text, 256).alias("digest"), F.length(text).alias("size"), "known.licence").distinct()
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, licence, scope, n_texts) for each known licence in a document.
 
-    ``scope`` is the largest part that equals a known text: ``document``, ``paragraph`` or ``line``;
-    ``n_texts`` counts the equal parts of that scope. Null and empty texts, and texts without a known
-    licence, give no row; repeated rows of one doc_id count together.
+    ``docs`` has doc_id and text; other columns are ignored. ``scope`` is the largest part that equals a
+    known text: ``document``, ``paragraph`` or ``line``; ``n_texts`` counts the equal parts of that scope.
+    Null and empty texts, and texts without a known licence, give no row; repeated rows of one doc_id
+    count together.
     """
+    known = known_digests(docs.sparkSession)
+    shortest, longest = known.agg(F.min("size"), F.max("size")).first()
     text = docs.select("doc_id", canonical(F.col("text")).alias("text"))
+
+    def of_scope(scope: int, parts: Column) -> Column:
+        return F.transform(parts, lambda part: F.struct(F.lit(scope).alias("scope"), one_line(part).alias("part")))
+
     parts = F.concat(
-        F.array(F.struct(F.lit(0).alias("scope"), F.col("text").alias("part"))),
-        F.transform(F.split("text", r"\n\s*\n"), lambda p: F.struct(F.lit(1).alias("scope"), p.alias("part"))),
-        F.transform(F.split("text", r"\n"), lambda p: F.struct(F.lit(2).alias("scope"), p.alias("part"))),
+        of_scope(0, F.array("text")), of_scope(1, F.split("text", r"\n[ \n]*\n")), of_scope(2, F.split("text", r"\n"))
     )
-    looked_up = (
-        text.select("doc_id", F.explode(parts).alias("p"))
-        .select("doc_id", "p.scope", one_line(F.col("p.part")).alias("part"))
-        .select("doc_id", "scope", F.sha2("part", 256).alias("digest"))
+    # only a part as long as some known text can equal one
+    fitting = F.filter(parts, lambda p: F.length(p["part"]).between(shortest, longest))
+    digests = text.select("doc_id", F.explode(fitting).alias("p")).select(
+        "doc_id", "p.scope", F.sha2("p.part", 256).alias("digest")
     )
-    found = looked_up.join(F.broadcast(known_digests(docs.sparkSession).select("digest", "licence")), "digest")
+    found = digests.join(F.broadcast(known.drop("size")), "digest")
     by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n_texts"))
     return (
         by_scope.groupBy("doc_id", "licence")
-        .agg(F.min_by(F.struct("scope", "n_texts"), "scope").alias("first"))
+        .agg(F.min(F.struct("scope", "n_texts")).alias("first"))
         .select(
             "doc_id",
             "licence",

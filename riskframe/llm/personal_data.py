@@ -8,14 +8,15 @@ nearby that says what it is.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.llm.tables import read_table
 
@@ -45,6 +46,11 @@ CONTEXT = {
 }
 
 
+SPANS = pa.list_(
+    pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64()), ("base", pa.bool_())])
+)
+
+
 class Span(NamedTuple):
     kind: str
     start: int
@@ -124,35 +130,49 @@ def mask(text: str | None) -> str | None:
     return "".join([*parts, text[at:]])
 
 
-@F.pandas_udf("array<struct<kind:string,start:long,end:long,score:double,base:boolean>>")
-def personal_spans(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: [s._asdict() for s in find_personal_data(text)])
-
-
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def masked(texts: pd.Series) -> pd.Series:
     return texts.map(mask)
 
 
-@F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, scores string")
-def _report(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        spans = find_personal_data(text)
-        listed = [f"{s.kind}:{s.start}:{s.end}" for s in spans]
-        base = ",".join(x for x, s in zip(listed, spans, strict=True) if s.base)
-        rows.append(
-            (
-                *(sum(s.base and s.kind == kind for s in spans) for kind in ALWAYS),
-                hashlib.sha256(base.encode()).hexdigest(),
-                ",".join(listed),
-                ",".join(f"{s.score:g}" for s in spans),
-            )
-        )
-    return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "scores"])
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with every reported span of ``text`` replaced by its kind; all rows and columns stay."""
+    return docs.withColumn("text", masked("text"))
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [[s._asdict() for s in find_personal_data(text.as_py())] for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, SPANS)], names=["doc_id", "found"])
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """(doc_id, found) for each row of ``docs``: its spans with kind, start, end, score and base.
+
+    ``docs`` has doc_id and text; other columns are ignored. ``base`` marks the spans that are reported
+    whatever stands around them. A null or empty text has an empty list; repeated rows give repeated rows.
+    """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _spans, "doc_id long, found array<struct<kind:string,start:long,end:long,score:double,base:boolean>>"
+    )
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, positions and scores of personal data in each document."""
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", _report("text").alias("found")).select("doc_id", "found.*")
+    base = F.filter("found", lambda s: s["base"])
+    return personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count_of(base, kind).alias(f"n_{kind}") for kind in ALWAYS),
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"),
+        F.array_join(F.transform("found", lambda s: s["score"].cast("string")), ",").alias("scores"),
+    )
