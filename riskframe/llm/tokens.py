@@ -25,16 +25,21 @@ class TokenIds(dict):
     each word is encoded once. With any other tokenizer whole texts are encoded.
     """
 
-    def __init__(self, definition: str, most: int = 700_000):
+    def __init__(self, definition: str, most: int = 300_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.most = most
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_word = self.encode("Ab,  cd") == b"".join(map(self.encode, ("ab", ",", "cd")))
+        self.plain_letters = self.by_word and self.encode_letters("abcdefg") == self.encode("abcdefg")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
+    def encode_letters(self, word: str) -> bytes:
+        """Ids of a word of small ASCII letters, which needs no normalising or splitting."""
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], dtype=self.dtype).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
@@ -44,6 +49,8 @@ class TokenIds(dict):
         # plain letters, then signs: two tokens' worth of text whose ids other words share
         if letters and letters != word and letters.isalpha() and max(letters) < "Ā":
             found = self[letters] + (self[signs[0]] if signs else b"")
+        elif letters == word and self.plain_letters and word.isascii() and word.isalpha():
+            found = self.encode_letters(word)
         else:
             found = self.encode(word)
         self[word] = found
