@@ -12,7 +12,7 @@ FACTOR = 0x9E3779B97F4A7C15
 class Codes(dict):
     """A cache from a word to its code. Emptied when full, which costs time and changes nothing."""
 
-    def __init__(self, code=xxhash.xxh64_intdigest, most: int = 1_000_000):
+    def __init__(self, code=xxhash.xxh64_intdigest, most: int = 500_000):
         super().__init__()
         self.code, self.most = code, most
 
