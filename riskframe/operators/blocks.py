@@ -76,15 +76,6 @@ def any_of(columns: Sequence[str]):
     return out
 
 
-TARGET_TESTS: tuple[str, ...] = (
-    "target_use_of_force",
-    "target_drug",
-    "target_racial",
-    "target_sustained",
-    "target_nonviolent",
-)
-
-
 def severe_label(flagged_rows: DataFrame) -> DataFrame:
     """Per officer: severe_complaint = any row sustained or binned other than the default."""
     return (
@@ -171,12 +162,6 @@ def victim_share_block(
     return pairs.select("UID", *shares)
 
 
-def share_columns(shares: DataFrame, demographic: str, values: Sequence[str]) -> DataFrame:
-    """Wide form: one ``Pcnt Complaints Against <value>`` column per value, null when absent."""
-    wide = shares.groupBy("UID").pivot(demographic, list(values)).agg(F.first("share"))
-    return wide.select("UID", *[F.col(f"`{v}`").alias(SHARE_PREFIX + v) for v in values])
-
-
 # ----------------------------------------------------------------------------- officer filed
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ranking import descending_running_totals
+from riskframe.operators.ranking import BUCKETS, descending_running_totals
 
 DEFAULT_CUTOFFS: tuple[float, ...] = (0, 0.00001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 
@@ -91,7 +91,7 @@ def threshold_sweep(
                        balanced.alias("balanced_accuracy"))
 
 
-def pr_curve(scored: DataFrame, label: str = "label", score: str = "probability", buckets: int | None = None) -> DataFrame:
+def pr_curve(scored: DataFrame, label: str = "label", score: str = "probability", buckets: int = BUCKETS) -> DataFrame:
     """One point per distinct score s: precision and recall when predicting ``score >= s``.
 
     Rows are first counted per distinct score, then accumulated from the top score down

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+#: Buckets that rows are split into. Fixed, so that a result never depends on the cluster's settings.
+BUCKETS = 64
 
 
 def balanced_folds(
@@ -26,7 +24,7 @@ def balanced_folds(
     k: int = 5,
     key_col: str = "UID",
     seed: int = 17,
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
     fold_col: str = "fold",
 ) -> DataFrame:
     """Assign each row a fold in ``0..k-1`` so that, within each label, fold sizes differ by at most one.
@@ -35,8 +33,7 @@ def balanced_folds(
     each bucket's numbers are shifted by the count of same-label rows in earlier buckets.
     The result is an exact 0..n-1 numbering per label, taken modulo k.
     """
-    b = _bucket_count(df, buckets)
-    bucket = F.pmod(F.xxhash64(F.col(key_col), F.lit(seed)), F.lit(b)).alias("_bucket")
+    bucket = F.pmod(F.xxhash64(F.col(key_col), F.lit(seed)), F.lit(buckets)).alias("_bucket")
     keyed = df.select("*", bucket)
     counts = keyed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(label_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +53,7 @@ def descending_running_totals(
     per_value: DataFrame,
     value_col: str,
     count_cols: Sequence[str],
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
     relative_error: float = 0.001,
 ) -> DataFrame:
     """For one row per distinct ``value_col``: running sums of ``count_cols`` over values >= it.
@@ -65,8 +62,8 @@ def descending_running_totals(
     points reach the driver), so each bucket holds about n / buckets distinct values.
     Output columns ``cum_<c>`` are exact.
     """
-    b = _bucket_count(per_value, buckets)
-    cuts = sorted(set(per_value.approxQuantile(value_col, [i / b for i in range(1, b)], relative_error)))
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(per_value.approxQuantile(value_col, shares, relative_error)))
     bucket = F.lit(0)
     for c in cuts:
         bucket = bucket + (F.col(value_col) > F.lit(c)).cast("int")
@@ -89,9 +86,3 @@ def descending_running_totals(
         *[(F.col(f"_r_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in count_cols],
     )
     return out
-
-
-def rank_by(col: Column | str, *tie_breaks: str) -> Window:
-    """Window spec for ranking a small result (already reduced to a bounded number of rows)."""
-    order = [F.desc(col) if isinstance(col, str) else col, *tie_breaks]
-    return Window.orderBy(*order)

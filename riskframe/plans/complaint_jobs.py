@@ -345,14 +345,11 @@ def approx_officers_per_year(spark: SparkSession, source_dir: str, rsd: float =
     """Per incident year: HyperLogLog estimate of distinct accused officers, exact distinct complaints."""
     src = Sources(spark, source_dir)
     rows = party_rows(src.complaints, src.complaints_accused, accused_columns=("UID",))
-    return (
-        rows.where(F.col("UID").isNotNull())
-        .groupBy(F.year("incident_date").alias("year"))
-        .agg(
-            F.approx_count_distinct("UID", rsd).alias("officers"),
-            F.count_distinct("cr_id").alias("complaints"),
-        )
-    )
+    rows = rows.where(F.col("UID").isNotNull()).withColumn("year", F.year("incident_date"))
+    # apart from each other: in one aggregation Spark would keep a sketch for every complaint
+    officers = rows.groupBy("year").agg(F.approx_count_distinct("UID", rsd).alias("officers"))
+    complaints = rows.groupBy(F.col("year").alias("complaint_year")).agg(F.count_distinct("cr_id").alias("complaints"))
+    return officers.join(complaints, F.col("year").eqNullSafe(F.col("complaint_year"))).drop("complaint_year")
 
 
 APPROX_OFFICERS_PER_YEAR_SQL = f"""

@@ -135,22 +135,3 @@ def officer_risk_features(
     """Build the feature table of ``window``, write it to the store and return the stored table."""
     ff = build_features(Sources(spark, source_dir), window)
     return write_and_read(spark, ff.df, *feature_table_path_parts(source_dir, window))
-
-
-def stored_features(
-    spark: SparkSession, source_dir: str, window: StudyWindow = DEFAULT_WINDOW
-) -> FeatureFrame:
-    """The feature table written for ``window`` (built and written first when it is missing)."""
-    src = Sources(spark, source_dir)
-    ff = build_features(src, window)
-    path_parts = feature_table_path_parts(source_dir, window)
-    from riskframe.session import store_path
-
-    path = store_path(spark, *path_parts)
-    try:
-        df = spark.read.parquet(path)
-        if df.columns != ff.df.columns:
-            raise ValueError("stale feature table")
-    except Exception:
-        df = write_and_read(spark, ff.df, *path_parts)
-    return FeatureFrame(df, ff.continuous, ff.zero_filled)

@@ -8,6 +8,8 @@ the feature table). Fitted models are saved with their preparation parameters.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +28,7 @@ from riskframe.periods import DEFAULT_WINDOW, StudyWindow
 from riskframe.plans import modeling as mdl
 from riskframe.plans.features import TARGET, build_features, feature_table_path_parts, source_tag
 from riskframe.plans.officer_jobs import RULE_WINDOW, rule_flag
-from riskframe.plans.storage import write_and_read, write_table
+from riskframe.plans.storage import read_if_written, write_and_read, write_table
 from riskframe.session import store_path
 from riskframe.sources import Sources
 
@@ -127,7 +129,8 @@ def build_matrix(
 
     Written once per session to ``<store>/matrix/...`` and cached in memory for the fits.
     """
-    key = (spark.sparkContext.applicationId, source_dir, window, scale)
+    chosen = None if continuous_extra is None else tuple(continuous_extra)
+    key = (spark.sparkContext.applicationId, source_dir, window, scale, chosen)
     if key in _MATRICES:
         return _MATRICES[key]
     ff = build_features(Sources(spark, source_dir), window)
@@ -156,20 +159,34 @@ def model_matrix(spark: SparkSession, source_dir: str, window: StudyWindow = W)
 
 # ----------------------------------------------------------------------------- saving models
 
+VERSIONS = T.StructType([T.StructField("version", T.StringType())])
+
 
 def model_dir(spark: SparkSession, name: str, source_dir: str, window: StudyWindow) -> str:
     return store_path(spark, "models", name, source_tag(source_dir), window.label)
 
 
 def save_model(spark: SparkSession, model, params: PrepParams, name: str, source_dir: str, window: StudyWindow) -> str:
+    """Store a model and its preparation as one new version, listed only when both are complete."""
     path = model_dir(spark, name, source_dir, window)
-    model.write().overwrite().save(path + "/model")
-    params.save(spark, path + "/params")
-    return path
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/{version}/model")
+    params.save(spark, f"{path}/{version}/params")
+    spark.createDataFrame([(version,)], VERSIONS).write.mode("append").parquet(f"{path}/versions")
+    return f"{path}/{version}"
+
+
+def saved_model(spark: SparkSession, name: str, source_dir: str, window: StudyWindow) -> str | None:
+    """The folder of the newest complete version, or None if there is none."""
+    path = model_dir(spark, name, source_dir, window)
+    versions = read_if_written(spark, f"{path}/versions", VERSIONS)
+    newest = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    return newest and f"{path}/{newest}"
 
 
 def _fit_on_train(m: Matrix, candidate: mdl.Candidate):
-    return mdl.fit(candidate, m.train)
+    """Fit on the training officers. Their layout is fixed, as a forest draws its samples by partition and row."""
+    return mdl.fit(candidate, m.train.repartition(8, "UID").sortWithinPartitions("UID"))
 
 
 # ----------------------------------------------------------------------------- fixed forest and evaluation
@@ -406,8 +423,11 @@ def naive_bayes_params(spark: SparkSession, source_dir: str, window: StudyWindow
     return spark.createDataFrame(rows, schema)
 
 
-def base_tree_rules(spark: SparkSession, source_dir: str, window: StudyWindow = W, max_depth: int = 5) -> DataFrame:
-    """Fit one unweighted decision tree on the training matrix and list its split rules with feature names."""
+def base_tree_rules(spark: SparkSession, source_dir: str, window: StudyWindow = W, max_depth: int = 30) -> DataFrame:
+    """Fit one unweighted decision tree on the training matrix and list its split rules with feature names.
+
+    The tree grows until its leaves are pure; 30 is the greatest depth that Spark allows.
+    """
     m = build_matrix(spark, source_dir, window, scale=False)
     model = DecisionTreeClassifier(
         featuresCol=mdl.FEATURES, labelCol=mdl.LABEL, maxDepth=max_depth, seed=mdl.TREE_SEED
@@ -476,14 +496,12 @@ def score_officers(
     The model is trained (and saved) first if no saved model exists for these sources.
     Writes the scores table with the model version it used.
     """
-    path = model_dir(spark, "forest_fixed", source_dir, model_window)
-    try:
-        model = RandomForestClassificationModel.load(path + "/model")
-        params = PrepParams.load(spark, path + "/params")
-    except Exception:
-        _fixed_forest(spark, source_dir, model_window, save=True)
-        model = RandomForestClassificationModel.load(path + "/model")
-        params = PrepParams.load(spark, path + "/params")
+    path = saved_model(spark, "forest_fixed", source_dir, model_window)
+    if path is None:
+        m, forest = _fixed_forest(spark, source_dir, model_window, save=False)
+        path = save_model(spark, forest, m.params, "forest_fixed", source_dir, model_window)
+    model = RandomForestClassificationModel.load(path + "/model")
+    params = PrepParams.load(spark, path + "/params")
     version = hashlib.md5((model.uid + params.to_json()).encode()).hexdigest()[:12]
     ff = build_features(Sources(spark, source_dir), window)
     prepared = apply_prep(ff.df, params, keep=("UID",))

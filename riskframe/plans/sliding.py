@@ -23,7 +23,7 @@ from riskframe.functions.rules import ACTION_COMBOS, COMPLAINT_BIN_DEFAULT, COMP
 from riskframe.operators import blocks
 from riskframe.operators.parties import party_rows, with_party_flags
 from riskframe.operators.spine import with_spine_attributes
-from riskframe.plans.features import ATTRIBUTES, DROPPED_SHARES, TARGET, category_values
+from riskframe.plans.features import ATTRIBUTES, DROPPED_SHARES, TARGET, category_values, checked_discipline
 from riskframe.sources import Sources
 
 WINDOW_COLUMNS = ("obs_first", "obs_last", "target_first", "target_last")
@@ -81,8 +81,10 @@ def sliding_window_features(
         F.coalesce(F.sum("days"), F.lit(0)).cast("long").alias("suspension_days_total"),
         F.bool_or(F.col("sustained") | (F.col("bin") != F.lit(COMPLAINT_BIN_DEFAULT))).alias(TARGET),
     )
-    complaint = _fan_out(per_year, 0, ob, first_w, last_w).groupBy("UID", "w").agg(
-        *[F.sum(F.col(f"`{c}`")).alias(c) for c in (*COMPLAINT_BINS, "count_sustained", "suspension_days_total")]
+    complaint = checked_discipline(
+        _fan_out(per_year, 0, ob, first_w, last_w).groupBy("UID", "w").agg(
+            *[F.sum(F.col(f"`{c}`")).alias(c) for c in (*COMPLAINT_BINS, "count_sustained", "suspension_days_total")]
+        )
     )
     label = _fan_out(per_year.select("UID", "year", TARGET), t0, t1, first_w, last_w).groupBy("UID", "w").agg(
         F.bool_or(TARGET).alias(TARGET)

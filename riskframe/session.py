@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.riskframe.store.dir"
@@ -70,12 +68,3 @@ def store_dir(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_dir(spark).rstrip("/"), *parts])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.dates import parse_date_text
 from riskframe.functions.outcomes import is_sustained
 from riskframe.plans.features import source_tag
+from riskframe.plans.storage import read_if_written
 from riskframe.session import checkpoint_dir, store_path
 from riskframe.sources.tables import SCHEMAS
 
@@ -55,10 +56,12 @@ def run_complete(spark: SparkSession, aggregate: DataFrame, name: str, tag: str)
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], aggregate.schema)
+    result = read_if_written(spark, out)
+    if result is not None:
+        return result
+    if query.lastProgress and query.lastProgress["batchId"] > 0:
+        raise RuntimeError(f"the stream {name} has processed input before, but its result is gone from {out}")
+    return spark.createDataFrame([], aggregate.schema)
 
 
 def complaints_stream_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

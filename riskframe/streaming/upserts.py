@@ -22,6 +22,7 @@ from riskframe.periods import DEFAULT_WINDOW, StudyWindow
 from riskframe.plans.features import build_features, source_tag
 from riskframe.session import store_path
 from riskframe.sources import Sources
+from riskframe.plans.storage import read_if_written
 from riskframe.streaming.streams import stream_checkpoint, stream_source
 
 COMPLAINT_COLUMNS = ("cr_id", "incident_date", "complaint_date", "closed_date", "beat", "location", "full_address")
@@ -54,10 +55,8 @@ class KeyedSnapshots:
         return f"{self.root}/_commits"
 
     def committed(self) -> list[int]:
-        try:
-            return sorted(int(r[0]) for r in self.spark.read.schema(COMMITS).parquet(self.log_path).collect())
-        except Exception:
-            return []
+        log = read_if_written(self.spark, self.log_path, COMMITS)
+        return sorted(int(r[0]) for r in log.collect()) if log is not None else []
 
     def current(self) -> DataFrame | None:
         ids = self.committed()
@@ -117,7 +116,8 @@ def feature_table_upsert(
         .partitionBy("window")
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    # stored windows may have other victim races, so the columns of all files count
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def _complaints_upsert_sql() -> str:
