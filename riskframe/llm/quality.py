@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from riskframe.llm.tables import read_table, stored
 from riskframe.llm.words import Codes
 
-#: Labelled documents that the logistic model is fitted to, at most. Words are counted in all labelled documents.
-SAMPLE = 20_000
+#: Labelled documents that the text model learns from, at most. Their ids are sent to every task.
+SAMPLE = 40_000
 #: Slots that words are hashed to, and the documents of either kind that a word is assumed to have had before any.
 SLOTS, BEFORE = 1 << 18, 5.0
 #: Documents are kept from this probability of being good.
@@ -113,9 +113,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_text_model(docs: DataFrame, labels: DataFrame) -> TextModel:
     """The text model from ``labels`` (doc_id, good: 1 or 0)."""
     spark = docs.sparkSession
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    sample = stored(labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE), "labelled-sample")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "good")
     counted = (
-        labelled.select("text", "good").mapInArrow(_word_counts, "slot long, n_good double, n_bad double")
+        labelled.mapInArrow(_word_counts, "slot long, n_good double, n_bad double")
         .groupBy("slot").agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
     ).toPandas()  # SLOTS rows and one at most
     words = counted[counted.slot >= 0]
@@ -131,9 +132,7 @@ def learn_text_model(docs: DataFrame, labels: DataFrame) -> TextModel:
             rows = [measures(text.as_py(), shared.value, good) for text, good in zip(batch.column("text"), goods, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(rows, pa.list_(pa.float64()))], names=["good", "x"])
 
-    sample = labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
-    fitted = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "good")
-    rows = fitted.mapInArrow(measured, "good double, x array<double>").limit(SAMPLE).collect()
+    rows = labelled.mapInArrow(measured, "good double, x array<double>").limit(SAMPLE).collect()
     if not model.good_docs or not model.bad_docs:
         return model
     return model._replace(weights=fit_logistic(np.array([r.x for r in rows]), np.array([r.good for r in rows])))
