@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.dates import date_text_in_years
 from riskframe.functions.rules import ACTION_COMBOS
 from riskframe.operators import blocks
 from riskframe.operators.spine import population
@@ -176,3 +177,33 @@ ORPHAN_ACTION_REPORTS_SQL = """
 SELECT trr_id, count(*) AS action_rows FROM trr_actions
 WHERE trr_id NOT IN (SELECT trr_id FROM trr_main WHERE trr_id IS NOT NULL) GROUP BY trr_id
 """
+
+
+def report_severity_counts(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
+    """Per officer, observation-period reports by the gravest member action in them, each report once.
+
+    Counting reports and not actions keeps officers comparable who write up the same event in more or fewer
+    lines. Reports without a graded member action are left out.
+    """
+    src = Sources(spark, source_dir)
+    levels = (
+        src.trr_actions.where((F.col("person") == "Member Action") & F.col("action_category").isNotNull())
+        .groupBy("trr_id")
+        .agg(F.max("action_category").cast("int").alias("level"))
+    )
+    reports = src.trr_main.where(date_text_in_years("trr_date", *window.t1)).select("trr_id").distinct()
+    officers = src.trr_officers.where(F.col("UID").isNotNull()).select("trr_id", "UID").distinct()
+    return (
+        officers.join(reports, "trr_id").join(levels, "trr_id")
+        .groupBy("UID", "level")
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+
+
+REPORT_SEVERITY_COUNTS_SQL = f"""
+SELECT o.UID, CAST(l.level AS INTEGER) AS level, count(DISTINCT o.trr_id) AS reports
+FROM ({q.t1_reports(2012, 2014)}) r JOIN trr_officers o USING (trr_id)
+JOIN (SELECT trr_id, max(action_category) AS level FROM trr_actions WHERE person = 'Member Action' GROUP BY trr_id) l
+  ON l.trr_id = o.trr_id
+WHERE o.UID IS NOT NULL AND l.level IS NOT NULL GROUP BY o.UID, l.level
+"""

@@ -23,6 +23,7 @@ from riskframe.functions.rules import ACTION_COMBOS, COMPLAINT_BIN_DEFAULT, COMP
 from riskframe.operators import blocks
 from riskframe.operators.parties import party_rows, with_party_flags
 from riskframe.operators.spine import with_spine_attributes
+from riskframe.plans import sql_parts as q
 from riskframe.plans.features import ATTRIBUTES, DROPPED_SHARES, TARGET, category_values, checked_discipline
 from riskframe.sources import Sources
 
@@ -182,3 +183,58 @@ def sliding_window_features(
         *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c) for c in zero],
         *ATTRIBUTES,
     )
+
+
+def window_label_rates(spark: SparkSession, source_dir: str, obs_years: int = 3) -> DataFrame:
+    """Per rolling window with one target year: officers, those with a severe complaint in it, and their share."""
+    src = Sources(spark, source_dir)
+    first_year, last_year = year_range(src.complaints)
+    rows = with_party_flags(party_rows(src.complaints, src.complaints_accused)).where(F.col("UID").isNotNull())
+    severe = F.col("sustained") | (F.col("bin") != F.lit(COMPLAINT_BIN_DEFAULT))
+    per_year = rows.groupBy("UID", F.year("incident_date").alias("year")).agg(F.bool_or(severe).alias("severe"))
+    in_target = F.col("year") == F.col("w") + obs_years
+    present = _fan_out(per_year, 0, obs_years, first_year, last_year - obs_years).groupBy("UID", "w").agg(
+        F.coalesce(F.bool_or(in_target & F.col("severe")), F.lit(False)).alias("severe")
+    )
+    left = with_spine_attributes(src.officer_profiles).select("UID", F.year("resignation_date").alias("left")).distinct()
+    serving = F.col("left").isNull() | (F.col("left") > F.col("w") + obs_years)
+    return (
+        present.join(left, "UID").where(serving)
+        .groupBy("w")
+        .agg(F.count(F.lit(1)).alias("officers"), F.count_if("severe").alias("positives"))
+        .select(
+            F.col("w").cast("int").alias("observation_start"),
+            (F.col("w") + obs_years - 1).cast("int").alias("observation_end"),
+            (F.col("w") + obs_years).cast("int").alias("target_year"),
+            "officers",
+            "positives",
+            (F.col("positives") / F.col("officers")).alias("positive_rate"),
+        )
+    )
+
+
+#: Parts of a complaint category that make a complaint severe, whatever its outcome.
+SEVERE_WORDS = (
+    "TASER|FIREARM|KICKED|CHOKED|GRAB|STOMP|ASSAULT|PUNCH|TAKE DOWN|UNNECESSARY PHYSICAL CONTACT|EXCESSIVE FORCE|"
+    "ILLEGAL ARREST|DETENTION|ALTERCATION|WARRANT|RACIAL|DRUG|INTOXIC|D[.]U[.]I|ALCOHOL"
+)
+
+WINDOW_LABEL_RATES_SQL = f"""
+WITH p AS (
+  SELECT a.UID, year(c.incident_date) AS year,
+         bool_or(coalesce(NOT regexp_matches(lower(final_outcome), 'no action taken|unknown'), false)
+                 OR coalesce(regexp_matches(complaint_category, '{SEVERE_WORDS}'), false)) AS severe
+  FROM ({q.COMPLAINTS_DATED}) c JOIN complaints_accused a USING (cr_id)
+  WHERE a.UID IS NOT NULL AND c.incident_date IS NOT NULL GROUP BY ALL),
+y AS (SELECT unnest(range(min(year(incident_date)) + 3, max(year(incident_date)) + 1)) AS target
+      FROM (SELECT {q.valid_date('incident_date')} AS incident_date FROM complaints)),
+o AS (
+  SELECT y.target, p.UID, bool_or(p.year = y.target AND p.severe) AS severe
+  FROM y JOIN p ON p.year BETWEEN y.target - 3 AND y.target
+  JOIN (SELECT UID, {q.valid_date('resignation_date')} AS gone FROM officer_profiles) f ON f.UID = p.UID
+  WHERE f.gone IS NULL OR year(f.gone) > y.target GROUP BY ALL)
+SELECT CAST(target - 3 AS INTEGER) AS observation_start, CAST(target - 1 AS INTEGER) AS observation_end,
+       CAST(target AS INTEGER) AS target_year, count(*) AS officers, count(*) FILTER (severe) AS positives,
+       count(*) FILTER (severe) / count(*) AS positive_rate
+FROM o GROUP BY target
+"""

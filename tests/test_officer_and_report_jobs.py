@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riskframe.plans import landing, officer_jobs as oj, report_jobs as rj
+from riskframe.plans import landing, officer_jobs as oj, report_jobs as rj, sliding
 
 from .conftest import assert_same_rows, duck_for, duck_rows, rows_of
 
@@ -19,6 +19,8 @@ CASES = [
     (rj.actions_per_report, rj.ACTIONS_PER_REPORT_SQL),
     (rj.report_coverage, rj.REPORT_COVERAGE_SQL),
     (rj.orphan_action_reports, rj.ORPHAN_ACTION_REPORTS_SQL),
+    (rj.report_severity_counts, rj.REPORT_SEVERITY_COUNTS_SQL),
+    (sliding.window_label_rates, sliding.WINDOW_LABEL_RATES_SQL),
     (oj.officer_spine, oj.OFFICER_SPINE_SQL),
     (oj.active_in_target, oj.ACTIVE_IN_TARGET_SQL),
     (oj.null_profile_officers, oj.NULL_PROFILE_OFFICERS_SQL),
