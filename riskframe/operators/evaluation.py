@@ -47,6 +47,25 @@ def _rates(tp: Column, fp: Column, fn: Column, tn: Column) -> tuple[Column, Colu
     return precision, recall, (recall + specificity) / 2
 
 
+def group_error_rates(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How often each group of each attribute is wrongly flagged or missed; a null attribute is the group 'None'.
+
+    recall is null for a group without positives, false_positive_rate for one without negatives.
+    """
+    groups = F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.coalesce(F.col(a), F.lit("None")).alias("value")) for a in attributes
+    ])
+    rows = scored.select("label", "prediction", F.explode(groups).alias("g"))
+    y, p = F.col("label"), F.col("prediction")
+    return rows.groupBy("g.attribute", "g.value").agg(
+        F.count(F.lit(1)).alias("officers"),
+        F.count_if(y).alias("positives"),
+        F.count_if(p).alias("flagged"),
+        F.try_divide(F.count_if(y & p), F.count_if(y)).alias("recall"),
+        F.try_divide(F.count_if(~y & p), F.count_if(~y)).alias("false_positive_rate"),
+    )
+
+
 def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """precision, recall, f1, support and balanced accuracy of the positive class."""
     c = confusion_counts(scored, label, prediction)

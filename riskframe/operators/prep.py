@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.summary import long_values, quantiles
+
 TEST_PERCENT = 20
 SPLIT_SEED = 30
 MISSING_CATEGORY = "None"
@@ -86,8 +88,8 @@ def fit_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float | N
     """Exact median of each column over non-null training values (mean of the middle two when even)."""
     if not columns:
         return {}
-    row = train.agg(*[F.median(_num(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+    medians = quantiles(long_values(train, columns), {"median": 0.5}).collect()
+    return dict.fromkeys(columns) | {row.feature: row.median for row in medians}
 
 
 def filled(c: str, medians: dict[str, float | None]) -> Column:

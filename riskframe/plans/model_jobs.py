@@ -233,6 +233,13 @@ def class_report(spark: SparkSession, source_dir: str, window: StudyWindow = W)
     return ev.class_report(_fixed_forest_scores(spark, source_dir, window))
 
 
+def group_error_rates(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
+    """Fairness audit: how often the fixed forest wrongly flags or misses test officers, by race and by gender."""
+    people = Sources(spark, source_dir).officer_profiles.select("UID", "race", "gender")
+    scored = _fixed_forest_scores(spark, source_dir, window).join(people, "UID", "left")
+    return ev.group_error_rates(scored, ("race", "gender"))
+
+
 def threshold_sweep(spark: SparkSession, source_dir: str, window: StudyWindow = W) -> DataFrame:
     """Fixed-forest test metrics at the fourteen probability cutoffs (strict ``>``)."""
     return ev.threshold_sweep(_fixed_forest_scores(spark, source_dir, window))

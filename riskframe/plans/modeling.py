@@ -9,6 +9,7 @@ training officers.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.evaluation import positive_probability
+from riskframe.session import store_path
 
 LABEL = "label"
 FEATURES = "features"
@@ -41,6 +43,15 @@ class Candidate:
     def get(self, name: str):
         return dict(self.params)[name]
 
+    @property
+    def least_split(self) -> int:
+        """The least rows that a node needs to be split."""
+        return dict(self.params).get("min_samples_split", 2)
+
+    def grown(self) -> tuple:
+        """What the fit itself depends on: all but the split minimum."""
+        return self.family, *(p for p in self.params if p[0] != "min_samples_split")
+
     def params_text(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params)
 
@@ -80,10 +91,38 @@ FULL_GRIDS = {
 BEST_FOREST = Candidate("forest", (("criterion", "gini"), ("max_depth", 5), ("min_samples_split", 7), ("trees", 100)))
 
 
-def min_instances_per_node(min_samples_split: int) -> int:
-    """Spark bounds child size, not parent size: a node of n rows splits only if both children
-    keep ``minInstancesPerNode`` rows. Half the split minimum is the closest bound."""
-    return max(1, int(min_samples_split) // 2)
+def with_split_minimum(model, least: int):
+    """A fitted tree or forest in which every node of fewer than ``least`` rows is a leaf.
+
+    Spark ML bounds the rows of a node's children, not those of the node itself. Splits are chosen from the
+    top, so a tree grown without a minimum and cut afterwards is the tree that a minimum would have given.
+    The cut is made in the node table of the saved model; rows below a new leaf stay there unused.
+    """
+    if least <= 2:  # every node that was split has two rows or more
+        return model
+    spark = SparkSession.active()
+    path = store_path(spark, "models", "grown", uuid.uuid4().hex)
+    for copy in ("whole", "cut"):
+        model.write().save(f"{path}/{copy}")
+    saved = spark.read.parquet(f"{path}/whole/data")
+    in_forest = "nodeData" in saved.columns
+    nodes = saved if in_forest else saved.select(F.struct("*").alias("nodeData"))
+    node = F.col("nodeData")
+    leaf = {
+        "gain": F.lit(-1.0),
+        "leftChild": F.lit(-1),
+        "rightChild": F.lit(-1),
+        "split": F.struct(
+            F.lit(-1).alias("featureIndex"),
+            F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        ),
+    }
+    for name, value in leaf.items():
+        node = node.withField(name, F.when(F.col("nodeData.rawCount") < least, value).otherwise(F.col(f"nodeData.{name}")))
+    nodes = nodes.withColumn("nodeData", node)
+    (nodes if in_forest else nodes.select("nodeData.*")).write.mode("overwrite").parquet(f"{path}/cut/data")
+    return type(model).load(f"{path}/cut")
 
 
 def _memory_mb(text: str) -> int:
@@ -134,14 +173,12 @@ def make_estimator(c: Candidate, n_train: int, memory_mb: int = 256):
     if c.family == "decision_tree":
         return DecisionTreeClassifier(
             featuresCol=FEATURES, labelCol=LABEL, impurity=c.get("criterion"), maxDepth=c.get("max_depth"),
-            minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")), seed=TREE_SEED,
-            cacheNodeIds=True, maxMemoryInMB=memory_mb,
+            seed=TREE_SEED, cacheNodeIds=True, maxMemoryInMB=memory_mb,
         )
     if c.family == "forest":
         return RandomForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, impurity=c.get("criterion"),
-            maxDepth=c.get("max_depth"), minInstancesPerNode=min_instances_per_node(c.get("min_samples_split")),
-            numTrees=c.get("trees"), featureSubsetStrategy="sqrt", seed=FOREST_SEED,
+            maxDepth=c.get("max_depth"), numTrees=c.get("trees"), featureSubsetStrategy="sqrt", seed=FOREST_SEED,
             cacheNodeIds=True, maxMemoryInMB=memory_mb,
         )
     raise ValueError(f"unknown family {c.family}")
@@ -160,7 +197,8 @@ def label_counts(df: DataFrame) -> tuple[int, int]:
     return int(row["p"]), int(row["n"])
 
 
-def fit(c: Candidate, train: DataFrame):
+def grow(c: Candidate, train: DataFrame):
+    """Fit a candidate, trees without its split minimum."""
     n_pos, n_neg = label_counts(train)
     data = with_balanced_weight(train, n_pos, n_neg) if c.family == "forest" else train
     model = make_estimator(c, n_pos + n_neg, tree_memory_mb(train.sparkSession)).fit(data)
@@ -169,6 +207,10 @@ def fit(c: Candidate, train: DataFrame):
     return model.copy() if c.family == "forest" else model
 
 
+def fit(c: Candidate, train: DataFrame):
+    return with_split_minimum(grow(c, train), c.least_split)
+
+
 def score(model, rows: DataFrame, keep: Sequence[str] = ("UID", LABEL)) -> DataFrame:
     """Rows with ``probability`` of the positive class and ``prediction = probability > 0.5``."""
     out = model.transform(rows).select(*keep, positive_probability("probability").alias("probability"))
@@ -206,24 +248,31 @@ def cross_validate(
 
     The matrix has one row per officer, so a single fit uses few tasks; (candidate, fold)
     fits are submitted concurrently to fill the cluster. By default as many fits run at once
-    as the cluster has task slots, up to 64.
+    as the cluster has task slots, up to 64. Candidates that differ only in the split minimum
+    share one fit.
     """
     if parallelism is None:
         parallelism = min(64, train.sparkSession.sparkContext.defaultParallelism)
     folds = [(train.where(F.col(FOLD) != f), train.where(F.col(FOLD) == f)) for f in range(k)]
 
+    alike: dict[tuple, list[int]] = {}
+    for ci, c in enumerate(candidates):
+        alike.setdefault(c.grown(), []).append(ci)
+
     def run(task):
-        ci, f = task
+        group, f = task
         fit_rows, held_out = folds[f]
-        model = fit(candidates[ci], fit_rows)
-        return ci, fold_metrics(score(model, held_out, keep=(LABEL,)))
+        model = grow(candidates[group[0]], fit_rows)
+        limited = ((ci, with_split_minimum(model, candidates[ci].least_split)) for ci in group)
+        return [(ci, fold_metrics(score(m, held_out, keep=(LABEL,)))) for ci, m in limited]
 
-    tasks = [(ci, f) for ci in range(len(candidates)) for f in range(k)]
+    tasks = [(group, f) for group in alike.values() for f in range(k)]
     sums = [[0.0, 0.0, 0.0] for _ in candidates]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for ci, metrics in pool.map(run, tasks):
-            for j in range(3):
-                sums[ci][j] += metrics[j]
+        for found in pool.map(run, tasks):
+            for ci, metrics in found:
+                for j in range(3):
+                    sums[ci][j] += metrics[j]
     results = [CvResult(c, s[0] / k, s[1] / k, s[2] / k) for c, s in zip(candidates, sums)]
     best = max(range(len(results)), key=lambda i: (results[i].mean_recall, -i))
     results[best].chosen = True
