@@ -52,6 +52,11 @@ def discipline_violations(block: DataFrame) -> DataFrame:
     ).select("UID", "suspension_days_total", "count_sustained")
 
 
+TARGET_TESTS: tuple[str, ...] = (
+    "target_sustained", "target_use_of_force", "target_racial", "target_drug", "target_nonviolent",
+)
+
+
 def target_flags(flagged_rows: DataFrame) -> DataFrame:
     """Per officer the five target tests over its (target-period) rows."""
     b = F.col("bin")

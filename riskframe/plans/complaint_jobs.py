@@ -148,9 +148,7 @@ def target_flags_rows(spark: SparkSession, source_dir: str, window: StudyWindow
         "cr_id",
         "UID",
         "bin",
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in (
-            "target_sustained", "target_use_of_force", "target_racial", "target_drug", "target_nonviolent"
-        )],
+        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in blocks.TARGET_TESTS],
     )
 
 

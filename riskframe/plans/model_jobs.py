@@ -10,8 +10,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -255,6 +255,38 @@ def average_precision(spark: SparkSession, source_dir: str, window: StudyWindow
     return ev.average_precision(ev.pr_curve(_fixed_forest_scores(spark, source_dir, window)))
 
 
+#: Each test of the target period on its own, and all of them together.
+TARGETS: dict[str, Sequence[str]] = {test: (test,) for test in blocks.TARGET_TESTS} | {TARGET: blocks.TARGET_TESTS}
+
+
+def compare_targets(
+    spark: SparkSession, source_dir: str, window: StudyWindow = W, targets: Mapping[str, Sequence[str]] = TARGETS
+) -> DataFrame:
+    """How well the fixed-setting forest foretells other targets, each an OR of per-officer tests.
+
+    One row per target: officers and positives of the whole population, metrics on test officers. The metrics
+    are null where all training officers have the same label.
+    """
+    src = Sources(spark, source_dir)
+    m = build_matrix(spark, source_dir, window, scale=True)
+    tests = blocks.target_flags(with_party_flags(party_rows(src.complaints, src.complaints_accused, window.t2)))
+    tests = write_and_read(spark, tests, "target_tests", source_tag(source_dir), window.label)
+    unlabelled = m.table.drop(mdl.LABEL).join(tests, "UID", "left")
+    rows = []
+    for name, chosen in targets.items():
+        one = replace(m, table=unlabelled.withColumn(mdl.LABEL, blocks.any_of(chosen).cast("double")))
+        positives, negatives = mdl.label_counts(one.table)
+        metrics = (None, None, None)
+        if all(mdl.label_counts(one.train)):
+            scored = mdl.score(_fit_on_train(one, mdl.BEST_FOREST), one.test)
+            report = ev.class_report(scored.withColumn("label", F.col(mdl.LABEL) == 1.0)).first()
+            metrics = (report.precision, report.recall, report.balanced_accuracy)
+        rows.append((name, positives + negatives, positives, *metrics))
+    return spark.createDataFrame(
+        rows, "target string, officers long, positives long, precision double, recall double, balanced_accuracy double"
+    )
+
+
 def _ranked(spark: SparkSession, names: Sequence[str], values: Sequence[float], col: str) -> DataFrame:
     order = sorted(range(len(names)), key=lambda i: (-abs(values[i]), names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}

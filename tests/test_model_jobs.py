@@ -69,6 +69,17 @@ def test_fixed_forest_laws_and_metrics(spark, src):
     assert 0.0 <= ap <= 1.0
 
 
+def test_targets_are_any_of_their_tests(spark, src):
+    chosen = {"nothing": (), "racial": ("target_racial",), "severe": mj.TARGETS["severe_complaint"]}
+    found = {r.target: r for r in mj.compare_targets(spark, src, targets=chosen).collect()}
+    nothing, severe = found["nothing"], found["severe"]
+    assert (nothing.positives, nothing.precision, nothing.recall, nothing.balanced_accuracy) == (0, None, None, None)
+    assert nothing.officers == severe.officers and found["racial"].positives <= severe.positives
+    # all tests together are the label of the fixed forest, so its report must come out again
+    report = mj.class_report(spark, src).first()
+    assert (severe.precision, severe.recall) == pytest.approx((report.precision, report.recall))
+
+
 def test_importances_sum_to_one(spark, src):
     imp = mj.rf_importance(spark, src).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
