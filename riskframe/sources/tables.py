@@ -7,7 +7,8 @@ range filter on the raw column can still be pushed into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -141,16 +142,32 @@ def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw source with its explicit schema (no inference).
 
-    ``fmt="csv"`` reads the gzip CSV exports (header row); gzip is not splittable, so
-    land those once as Parquet with :func:`riskframe.plans.landing.land_sources`.
+    ``fmt="csv"`` reads gzip CSV exports with a header row and a line feed after each record. Quoted fields
+    may hold commas, line breaks and doubled quotes; whole numbers may be written like ``123.0``. A header or
+    record that does not fit the schema, or a number that cannot be read, is an error and never becomes null.
+    Gzip is not splittable, so land large exports once as Parquet with
+    :func:`riskframe.plans.landing.load_raw_sources`.
     """
     schema = SCHEMAS[name]
     path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        texts = T.StructType([T.StructField(f.name, S) for f in schema])
+        strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "lineSep": "\n", "escape": '"'}
+        return spark.read.schema(texts).options(**strict).csv(path).select(*map(_typed, schema))
     return spark.read.schema(schema).parquet(path)
 
 
+def _typed(field: T.StructField) -> Column:
+    """A text column as its type; a text that does not fit stops the job."""
+    text = F.col(field.name)
+    if field.dataType == S:
+        return text
+    plain = text if field.dataType == D else F.regexp_replace(text, r"^(-?[0-9]+)\.0*$", "$1")
+    value = plain.try_cast(field.dataType)
+    unreadable = F.raise_error(F.concat(F.lit(f"{field.name} holds no number: "), text)).cast(field.dataType)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(unreadable).alias(field.name)
+
+
 class Sources:
     """Lazy access to the raw tables below one folder: ``Sources(spark, dir).complaints``."""
 
