@@ -123,21 +123,23 @@ def build_matrix(
     source_dir: str,
     window: StudyWindow = W,
     scale: bool = True,
-    continuous_extra: Sequence[str] | None = None,
+    continuous: Sequence[str] | None = None,
+    categorical: Sequence[str] = CATEGORICAL,
 ) -> Matrix:
     """Feature table -> split -> train-only median fill -> (scaling) -> race indicators -> label, folds.
 
-    Written once per session to ``<store>/matrix/...`` and cached in memory for the fits.
+    ``continuous`` and ``categorical`` choose the features; without the first, all numeric ones are taken.
+    Written once per session and choice to ``<store>/matrix/...`` and cached in memory for the fits.
     """
-    chosen = None if continuous_extra is None else tuple(continuous_extra)
-    key = (spark.sparkContext.applicationId, source_dir, window, scale, chosen)
+    chosen = None if continuous is None else tuple(continuous)
+    key = (spark.sparkContext.applicationId, source_dir, window, scale, chosen, tuple(categorical))
     if key in _MATRICES:
         return _MATRICES[key]
     ff = build_features(Sources(spark, source_dir), window)
     feats = write_and_read(spark, ff.df, *feature_table_path_parts(source_dir, window))
-    continuous = list(BASE_CONTINUOUS) + list(continuous_extra if continuous_extra is not None else ff.continuous)
+    taken = [*BASE_CONTINUOUS, *ff.continuous] if continuous is None else list(continuous)
     df = feats.withColumn("in_test", in_test("UID"))
-    params = fit_prep(df.where(~F.col("in_test")), continuous, CATEGORICAL, scale=scale)
+    params = fit_prep(df.where(~F.col("in_test")), taken, categorical, scale=scale)
     prepared = apply_prep(
         df, params, keep=("UID", "in_test", F.col(TARGET).cast("double").alias(mdl.LABEL))
     )
@@ -287,6 +289,43 @@ def compare_targets(
     )
 
 
+def default_feature_sets(numeric: Sequence[str]) -> dict[str, tuple[Sequence[str], Sequence[str]]]:
+    """The published features, the same with the officer's rank, and the same without race and gender."""
+    published = [*BASE_CONTINUOUS, *numeric]
+    neutral = [c for c in published if c != "male" and not c.startswith(blocks.SHARE_PREFIX)]
+    return {
+        "published": (published, CATEGORICAL),
+        "with_rank": (published, (*CATEGORICAL, "cleaned_rank")),
+        "no_race_or_gender": (neutral, ()),
+    }
+
+
+def compare_feature_sets(
+    spark: SparkSession,
+    source_dir: str,
+    window: StudyWindow = W,
+    sets: Mapping[str, tuple[Sequence[str], Sequence[str]]] | None = None,
+) -> DataFrame:
+    """How well the fixed-setting forest does with each named set of (continuous, categorical) features."""
+    if sets is None:
+        sets = default_feature_sets(build_features(Sources(spark, source_dir), window).continuous)
+    rows = []
+    for name, (continuous, categorical) in sets.items():
+        m = build_matrix(spark, source_dir, window, continuous=continuous, categorical=categorical)
+        scored = mdl.score(_fit_on_train(m, mdl.BEST_FOREST), m.test).withColumn("label", F.col(mdl.LABEL) == 1.0).cache()
+        counts, report = ev.confusion_counts(scored).first(), ev.class_report(scored).first()
+        scored.unpersist()
+        rows.append((
+            name, counts.population, counts.positives, counts.predicted,
+            report.precision, report.recall, report.balanced_accuracy,
+        ))
+    return spark.createDataFrame(
+        rows,
+        "feature_set string, test_officers long, positives long, flagged long, precision double, recall double, "
+        "balanced_accuracy double",
+    )
+
+
 def _ranked(spark: SparkSession, names: Sequence[str], values: Sequence[float], col: str) -> DataFrame:
     order = sorted(range(len(names)), key=lambda i: (-abs(values[i]), names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}

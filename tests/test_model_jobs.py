@@ -80,6 +80,14 @@ def test_targets_are_any_of_their_tests(spark, src):
     assert (severe.precision, severe.recall) == pytest.approx((report.precision, report.recall))
 
 
+def test_feature_sets_are_compared_on_the_same_officers(spark, src):
+    rows = {r.feature_set: r for r in mj.compare_feature_sets(spark, src).collect()}
+    assert set(rows) == {"published", "with_rank", "no_race_or_gender"}
+    assert len({(r.test_officers, r.positives) for r in rows.values()}) == 1
+    report = mj.class_report(spark, src).first()
+    assert (rows["published"].precision, rows["published"].recall) == pytest.approx((report.precision, report.recall))
+
+
 def test_importances_sum_to_one(spark, src):
     imp = mj.rf_importance(spark, src).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
