@@ -1,14 +1,15 @@
 """Licence scan by canonical digests: a text that says the same as a known licence has the same digest.
 
 Case, punctuation, spacing, copyright lines and spellings that licences treat as equal are normalised away.
-A document is looked up as a whole, and so is each of its paragraphs and lines, since a licence is often
-quoted whole inside a longer text. All steps are built-in column functions and one join with the short
-table of known digests.
+Whole licence texts are searched for anywhere in a document, however it breaks lines and paragraphs, since a
+licence is often quoted inside a longer text. Short notices must be a document, paragraph or line of their
+own: within a sentence the same words may say something else. All steps are built-in column functions and
+one join with the short table of known digests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import read_table
@@ -85,6 +86,11 @@ KNOWN = {
     ],
 }
 
+#: Known texts of so many words or more count wherever they stand.
+PASSAGE = 20
+#: Parts of a document that can equal a known text, largest first.
+SCOPES = ("document", "passage", "paragraph", "line")
+
 #: A line that names who holds the copyright. Such lines differ between copies of one licence.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\s*[0-9]|©|all rights reserved)[^\n]*$"
 
@@ -102,46 +108,76 @@ def one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def wordings(text: str) -> list[str]:
+    """``text``, and what it is without its title, which copies often leave out."""
+    title, _, rest = text.partition("\n\n")
+    return [text, rest] if rest and len(title.split()) < PASSAGE <= len(rest.split()) else [text]
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, size, licence) of the known texts: as many rows as KNOWN has texts."""
-    texts = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name in KNOWN for text in KNOWN[name]]
-    known = spark.range(1).select(F.explode(F.array(*texts)).alias("known"))
+    """(digest, text, licence) of the known texts in canonical form."""
+    texts = [(name, wording) for name in KNOWN for text in KNOWN[name] for wording in wordings(text)]
+    known = spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(n).alias("licence"), F.lit(t).alias("text")) for n, t in texts])).alias("known"))
     text = one_line(canonical(F.col("known.text")))
-    return known.select(F.sha2(text, 256).alias("digest"), F.length(text).alias("size"), "known.licence").distinct()
+    return known.select(F.sha2(text, 256).alias("digest"), text.alias("text"), "known.licence").distinct()
+
+
+def passages(text: Column, known: list[Row]) -> Column:
+    """(scope, digest, n) of each of the ``known`` texts within ``text``.
+
+    Found texts are cut out, longest first, so that a text quoted by another one does not count again.
+    """
+    texts = F.array(*[F.struct(F.lit(k.text).alias("text"), F.lit(k.digest).alias("digest")) for k in sorted(known, key=lambda k: (-len(k.text), k.text))])
+    none = F.array().cast("array<struct<scope:int,digest:string,n:bigint>>")
+
+    def search(state: Column, k: Column) -> Column:
+        rest = F.replace(state["rest"], k["text"], F.lit("\n"))
+        n = (F.length(state["rest"]) - F.length(rest)) / (F.length(k["text"]) - 1)
+        scope = F.when(state["rest"] == k["text"], 0).otherwise(1)
+        one = F.struct(scope.alias("scope"), k["digest"].alias("digest"), n.cast("bigint").alias("n"))
+        more = F.struct(rest.alias("rest"), F.concat(state["found"], F.array(one)).alias("found"))
+        return F.when(F.contains(state["rest"], k["text"]), more).otherwise(state)
+
+    return F.aggregate(texts, F.struct(text.alias("rest"), none.alias("found")), search, lambda state: state["found"])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, licence, scope, n_texts) for each known licence in a document.
 
     ``docs`` has doc_id and text; other columns are ignored. ``scope`` is the largest part that equals a
-    known text: ``document``, ``paragraph`` or ``line``; ``n_texts`` counts the equal parts of that scope.
-    Null and empty texts, and texts without a known licence, give no row; repeated rows of one doc_id
-    count together.
+    known text: ``document``, ``passage``, ``paragraph`` or ``line``; a passage is a licence text anywhere in
+    a longer document. ``n_texts`` counts the equal parts of that scope. Null and empty texts, and texts
+    without a known licence, give no row; repeated rows of one doc_id count together.
     """
     known = known_digests(docs.sparkSession)
-    shortest, longest = known.agg(F.min("size"), F.max("size")).first()
+    texts = known.collect()  # as many rows as there are known texts
+    long = [k for k in texts if len(k.text.split()) >= PASSAGE]
+    sizes = [len(k.text) for k in texts if k not in long]
     text = docs.select("doc_id", canonical(F.col("text")).alias("text"))
 
-    def of_scope(scope: int, parts: Column) -> Column:
-        return F.transform(parts, lambda part: F.struct(F.lit(scope).alias("scope"), one_line(part).alias("part")))
+    def of_scope(scope: str, parts: Column) -> Column:
+        return F.transform(parts, lambda part: F.struct(F.lit(SCOPES.index(scope)).alias("scope"), one_line(part).alias("part")))
 
     parts = F.concat(
-        of_scope(0, F.array("text")), of_scope(1, F.split("text", r"\n[ \n]*\n")), of_scope(2, F.split("text", r"\n"))
+        of_scope("document", F.array("text")),
+        of_scope("paragraph", F.split("text", r"\n[ \n]*\n")),
+        of_scope("line", F.split("text", r"\n")),
     )
-    # only a part as long as some known text can equal one
-    fitting = F.filter(parts, lambda p: F.length(p["part"]).between(shortest, longest))
-    digests = text.select("doc_id", F.explode(fitting).alias("p")).select(
-        "doc_id", "p.scope", F.sha2("p.part", 256).alias("digest")
+    # only a part as long as some known notice can equal one
+    fitting = F.filter(parts, lambda p: F.length(p["part"]).between(min(sizes), max(sizes)))
+    notices = F.transform(
+        fitting, lambda p: F.struct(p["scope"].alias("scope"), F.sha2(p["part"], 256).alias("digest"), F.lit(1).cast("bigint").alias("n"))
     )
-    found = digests.join(F.broadcast(known.drop("size")), "digest")
-    by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n_texts"))
+    digests = text.select("doc_id", F.explode(F.concat(passages(one_line(F.col("text")), long), notices)).alias("p")).select("doc_id", "p.*")
+    found = digests.join(F.broadcast(known.drop("text")), "digest")
+    by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.sum("n").alias("n_texts"))
     return (
         by_scope.groupBy("doc_id", "licence")
         .agg(F.min(F.struct("scope", "n_texts")).alias("first"))
         .select(
             "doc_id",
             "licence",
-            F.element_at(F.array(*map(F.lit, ("document", "paragraph", "line"))), F.col("first.scope") + 1).alias("scope"),
+            F.element_at(F.array(*map(F.lit, SCOPES)), F.col("first.scope") + 1).alias("scope"),
             "first.n_texts",
         )
     )

@@ -105,6 +105,20 @@ def test_licences_in_other_spelling(spark):
     assert find_licences(docs.limit(0)).isEmpty()
 
 
+def test_licence_texts_quoted_in_longer_documents(spark):
+    title, _, untitled = KNOWN["MIT"][0].partition("\n\n")
+    comment = "\n".join(f" * {line}" for line in untitled.replace(", ", ",\n").split("\n"))
+    rows = [
+        (1, f"# A tool\n\nIt does things.\n\n{title}\n\n{untitled}\n\nMore about it."),
+        (2, untitled),
+        (3, f"/*\n{comment}\n */\nint main;"),
+        (4, f"First\n\n{KNOWN['ISC'][0]}\n\nSecond\n\n{KNOWN['ISC'][0]}"),
+        (5, untitled[: len(untitled) // 2]),
+    ]
+    found = {tuple(r) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(1, "MIT", "passage", 1), (2, "MIT", "document", 1), (3, "MIT", "passage", 1), (4, "ISC", "passage", 2)}
+
+
 def test_quality_is_learned_and_clean_texts_stay(spark):
     draw = random.Random(5)
     clean = "some plain words of a text that reads well and says things about the world in order".split()
