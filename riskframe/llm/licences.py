@@ -9,6 +9,9 @@ one join with the short table of known digests.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ _ISC_AS_IS = (
     "PERFORMANCE OF THIS SOFTWARE."
 )
 
-#: Known licences by SPDX identifier: whole texts and the notices that grant them.
+#: Known licences by SPDX identifier: whole texts and the notices that grant them. NAMES and TEXTS add to them.
 KNOWN = {
     "MIT": [
         "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -50,42 +53,85 @@ KNOWN = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\n"
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
         "the Software.\n\n" + _AS_IS,
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
     ],
     "ISC": [
         f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{_ISC_AS_IS}",
-        "Licensed under the ISC License.",
-        "SPDX-License-Identifier: ISC",
     ],
-    "0BSD": [f"{_ISC_GRANT}.\n\n{_ISC_AS_IS}", "SPDX-License-Identifier: 0BSD"],
+    "0BSD": [f"{_ISC_GRANT}.\n\n{_ISC_AS_IS}"],
     "Apache-2.0": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0\n\nUnless "
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
         "specific language governing permissions and limitations under the License.",
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "GPL-3.0-only": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-only",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-4.0",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ],
 }
 
+#: Names that notices give to licences; the word "license" at the end is left out.
+NAMES = {
+    "MIT": ["MIT"],
+    "ISC": ["ISC"],
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "BSD 2-Clause Simplified"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "BSD 3-Clause New or Revised"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache v2.0", "Apache License, Version 2", "Apache 2"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0", "MPLv2", "MPL 2"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+}
+for short, terms in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    full = f"Creative Commons {terms} 4.0"
+    NAMES[f"CC-{short}-4.0"] = [f"CC {short} 4.0", f"CC {short} 4.0 International", full, f"{full} International", f"{full} International Public"]
+
+#: The GNU licences with their versions. Each is granted in that version only, or in later ones too.
+for short, terms, versions in (("GPL", "", "2.0 3.0"), ("LGPL", "Lesser ", "2.1 3.0"), ("AGPL", "Affero ", "3.0")):
+    for version in versions.split():
+        name = f"GNU {terms}General Public License"
+        grant = f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation"
+        only, later = f"{short}-{version}-only", f"{short}-{version}-or-later"
+        NAMES[only] = [
+            f"{called}{v}"
+            for v in {version, version.removesuffix(".0")}
+            for called in (f"{name} version ", f"{name} v", f"{name} ", f"{short} version ", f"{short} v", f"{short}v", f"{short} ", f"GNU {short} version ", f"GNU {short} v", f"GNU {short}v", f"GNU {short} ")
+        ]
+        NAMES[later] = [f"{n} {more}" for n in NAMES[only] for more in ("or later", "or any later version", "or (at your option) any later version")]
+        v = version.removesuffix(".0")
+        KNOWN[only] = [f"{grant}, version {v}", f"SPDX-License-Identifier: {short}-{version}"]
+        KNOWN[later] = [f"{grant}, {either}version {v} of the License, or (at your option) any later version" for either in ("either ", "")]
+
+for name, called in NAMES.items():
+    KNOWN.setdefault(name, []).extend([f"SPDX-License-Identifier: {name}", *(f"Licensed under {c}" for c in called)])
+
+#: Full texts, one file for each licence.
+TEXTS = Path(__file__).with_name("licence_texts")
+#: What a full text says between its preamble and the advice on how to use it, which copies shorten or leave out.
+CORES = (
+    r"(?s)TERMS AND CONDITIONS.*any later version\.",
+    r"(?s)TERMS AND CONDITIONS.*END OF TERMS AND CONDITIONS",
+    r"(?s)Section 1 -- Definitions.*jurisdiction or authority\.",
+)
+THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.\n\n"
+)
+#: A BSD text names its owner here.
+OWNER = r"neither the name of (?:\S+ ){1,15}?nor the names of (?:\S+ ){1,3}?contributors"
+#: How notices begin and end around the name of the licence.
+GRANTED = (
+    r"^(?:(?:this|the) (?:\S+ ){1,2}(?:is|are) )?(?:licensed|released|distributed|published|provided|(?:made )?available) under "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+)
+DETAILS = r"(?: license)?(?: (?:see|read) (?:the )?(?:\S+ ){0,3}?license(?: \S+){0,6})?$"
+#: Characters that a notice may have besides the shortest wording.
+AROUND = 120
+
 #: Known texts of so many words or more count wherever they stand.
 PASSAGE = 20
 #: Parts of a document that can equal a known text, largest first.
@@ -98,6 +144,7 @@ COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces between them. Line ends stay; null becomes empty."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, r"([0-9])\+", "$1 or later ")  # GPLv3+
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for other, kept in EQUIVALENT.items():
         text = F.replace(text, F.lit(other), F.lit(kept))
@@ -108,18 +155,49 @@ def one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def running(text: Column) -> Column:
+    """Canonical text in one line, without the owner's name in BSD texts."""
+    return F.regexp_replace(one_line(text), OWNER, "neither the name of the copyright owner nor the names of its contributors")
+
+
+def notice(text: Column) -> Column:
+    """A short notice in one wording, whatever it calls the work and wherever it sends for details."""
+    return F.regexp_replace(F.regexp_replace(text, GRANTED, "licensed under "), DETAILS, "")
+
+
 def wordings(text: str) -> list[str]:
-    """``text``, and what it is without its title, which copies often leave out."""
+    """``text``, and what it is without its title and other parts that copies often leave out."""
     title, _, rest = text.partition("\n\n")
-    return [text, rest] if rest and len(title.split()) < PASSAGE <= len(rest.split()) else [text]
+    untitled = [rest] if len(title.split()) < PASSAGE <= len(rest.split()) else []
+    return [text, *untitled, *(found[0] for core in CORES if (found := re.search(core, text)))]
+
+
+def bsd_texts(text: str) -> dict[str, list[str]]:
+    """The BSD texts of two and three clauses from the one of two, by who disclaims and with and without numbers."""
+    three = text.replace("THIS SOFTWARE IS", THIRD_CLAUSE + "THIS SOFTWARE IS")
+    found = {"BSD-2-Clause": [], "BSD-3-Clause": []}
+    for name, whole in zip(found, (text, three), strict=True):
+        for some, one in (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("AUTHOR", "AUTHOR"), ("AUTHORS", "AUTHORS"), ("REGENTS", "REGENTS")):
+            said = whole.replace("BY THE COPYRIGHT HOLDERS", f"BY THE {some}").replace("SHALL THE COPYRIGHT HOLDER", f"SHALL THE {one}")
+            found[name] += [said, re.sub(r"(?m)^[0-9]\. ", "", said)]
+    return found
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every known wording."""
+    full = {path.stem: [path.read_text("utf-8")] for path in sorted(TEXTS.glob("*.txt"))}
+    full |= bsd_texts(full["BSD-2-Clause"][0])
+    return [(name, wording) for texts in (KNOWN, full) for name in texts for text in texts[name] for wording in wordings(text)]
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, text, licence) of the known texts in canonical form."""
-    texts = [(name, wording) for name in KNOWN for text in KNOWN[name] for wording in wordings(text)]
-    known = spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(n).alias("licence"), F.lit(t).alias("text")) for n, t in texts])).alias("known"))
-    text = one_line(canonical(F.col("known.text")))
-    return known.select(F.sha2(text, 256).alias("digest"), text.alias("text"), "known.licence").distinct()
+    """(digest, text, licence, long) of the known texts in canonical form; long ones count wherever they stand."""
+    texts = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known_texts()]
+    known = spark.range(1).select(F.explode(F.array(*texts)).alias("known"))
+    known = known.select("known.licence", running(canonical(F.col("known.text"))).alias("text"))
+    known = known.withColumn("long", F.size(F.split("text", " ")) >= PASSAGE)
+    known = known.withColumn("text", F.when(F.col("long"), F.col("text")).otherwise(notice(F.col("text"))))
+    return known.select(F.sha2("text", 256).alias("digest"), "text", "licence", "long").distinct()
 
 
 def passages(text: Column, known: list[Row]) -> Column:
@@ -151,11 +229,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     known = known_digests(docs.sparkSession)
     texts = known.collect()  # as many rows as there are known texts
-    long = [k for k in texts if len(k.text.split()) >= PASSAGE]
-    sizes = [len(k.text) for k in texts if k not in long]
+    longest = max(len(k.text) for k in texts if not k.long) + AROUND
     text = docs.select("doc_id", canonical(F.col("text")).alias("text"))
 
     def of_scope(scope: str, parts: Column) -> Column:
+        # every notice has one of these words
+        parts = F.filter(parts, lambda part: F.contains(part, F.lit("under")) | F.contains(part, F.lit("spdx")))
         return F.transform(parts, lambda part: F.struct(F.lit(SCOPES.index(scope)).alias("scope"), one_line(part).alias("part")))
 
     parts = F.concat(
@@ -163,13 +242,13 @@ def find_licences(docs: DataFrame) -> DataFrame:
         of_scope("paragraph", F.split("text", r"\n[ \n]*\n")),
         of_scope("line", F.split("text", r"\n")),
     )
-    # only a part as long as some known notice can equal one
-    fitting = F.filter(parts, lambda p: F.length(p["part"]).between(min(sizes), max(sizes)))
     notices = F.transform(
-        fitting, lambda p: F.struct(p["scope"].alias("scope"), F.sha2(p["part"], 256).alias("digest"), F.lit(1).cast("bigint").alias("n"))
+        F.filter(parts, lambda p: F.length(p["part"]) <= longest),
+        lambda p: F.struct(p["scope"].alias("scope"), F.sha2(notice(p["part"]), 256).alias("digest"), F.lit(1).cast("bigint").alias("n")),
     )
-    digests = text.select("doc_id", F.explode(F.concat(passages(one_line(F.col("text")), long), notices)).alias("p")).select("doc_id", "p.*")
-    found = digests.join(F.broadcast(known.drop("text")), "digest")
+    long = [k for k in texts if k.long]
+    digests = text.select("doc_id", F.explode(F.concat(passages(running(F.col("text")), long), notices)).alias("p")).select("doc_id", "p.*")
+    found = digests.join(F.broadcast(known.drop("text", "long")), "digest")
     by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.sum("n").alias("n_texts"))
     return (
         by_scope.groupBy("doc_id", "licence")

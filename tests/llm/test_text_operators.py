@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.benchmark_leaks import drop_leaks, find_leaks
 from riskframe.llm.language import predict_language
-from riskframe.llm.licences import KNOWN, find_licences
+from riskframe.llm.licences import KNOWN, TEXTS, bsd_texts, find_licences, known_digests
 from riskframe.llm.personal_data import find_personal_data, luhn, mask, mask_personal_data, mod97, personal_data
 from riskframe.llm.quality import judge
 
@@ -119,6 +119,29 @@ def test_licence_texts_quoted_in_longer_documents(spark):
     assert found == {(1, "MIT", "passage", 1), (2, "MIT", "document", 1), (3, "MIT", "passage", 1), (4, "ISC", "passage", 2)}
 
 
+def test_common_licences_by_full_text_and_notice(spark):
+    full = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
+    texts = [(name, f"Read this first.\n\n{text}\n\nThat was all.") for name, text in full.items()]
+    texts.append(("BSD-3-Clause", bsd_texts(full["BSD-2-Clause"])["BSD-3-Clause"][1].replace("name of the copyright holder", "name of Some Firm Ltd.")))
+    notices = [
+        ("Apache-2.0", "Released under the Apache License, Version 2.0."),
+        ("MIT", "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details."),
+        ("GPL-3.0-or-later", "Licensed under GPLv3+"),
+        ("GPL-2.0-only", "// SPDX-License-Identifier: GPL-2.0"),
+        ("LGPL-2.1-or-later", "Distributed under the terms of the GNU Lesser General Public License, version 2.1 or later."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("BSD-3-Clause", "Available under the 3-clause BSD licence"),
+    ]
+    texts += [(name, f"About\n{line}\nEnd") for name, line in notices]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.licence) for r in find_licences(docs).collect())
+    assert found == [(k, name) for k, (name, _) in enumerate(texts)]
+    unsaid = spark.createDataFrame([(1, "This work is not licensed under the MIT License."), (2, "It fell under the table")], docs.schema)
+    assert find_licences(unsaid).isEmpty()
+    known = known_digests(spark)
+    assert known.select("digest").distinct().count() == known.count()
+
+
 def test_quality_is_learned_and_clean_texts_stay(spark):
     draw = random.Random(5)
     clean = "some plain words of a text that reads well and says things about the world in order".split()
