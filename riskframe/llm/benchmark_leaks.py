@@ -2,7 +2,7 @@
 
 Each text becomes a template: numbers (with their units) and names turn into typed slots, all other words
 stay. Windows over the templates of documents and benchmark items are joined by hash. Matches that keep
-the same distance between document and item are one candidate; it counts as a leak when they cover enough
+nearly the same distance between document and item are one candidate; it counts as a leak when they cover enough
 of the item and each value of the item's slots became the same value everywhere.
 
 The windows of the benchmark also fill a bitmap of fixed size that every task holds, so only document
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import read_table, stored
@@ -27,6 +27,8 @@ from riskframe.llm.words import Codes, windows
 WIDTH, WORDS = 8, 5
 #: Share of an item's template that a document must hold.
 COVERED = 0.6
+#: Words that may be added or left out between two matches of one occurrence.
+SLACK = 5
 #: Bits of the bitmap, whatever the size of the benchmark.
 BITS = 1 << 23
 
@@ -160,10 +162,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.arrays_zip(F.col("item_slots").alias("slot"), F.col("item_values").alias("old"), F.col("values").alias("new")).alias("changes"),
         )
     )
-    # a group has one row for each position in one item, so it is as small as the item
-    together = met.groupBy("doc_id", "item_id", "length", "shift").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_list("changes"))).alias("changes"),
+    # words added or left out change the distance a little: what lies so near is judged by itself and together
+    item = ["doc_id", "item_id", "length"]
+    by_shift = Window.partitionBy(*item).orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > SLACK, F.lit(False))
+    placed = met.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(by_shift))
+
+    def joined(name: str) -> Column:
+        return F.array_distinct(F.flatten(name)).alias(name.split(".")[-1])
+
+    single = placed.groupBy(*item, "place", "shift").agg(F.collect_list("tokens").alias("tokens"), F.collect_list("changes").alias("changes"))
+    near = single.groupBy(*item, "place").agg(F.collect_list(F.struct(joined("tokens"), joined("changes"))).alias("parts"))
+    whole = F.struct(joined("parts.tokens"), joined("parts.changes"))
+    together = near.select(*item, F.explode(F.concat("parts", F.array(whole))).alias("part")).select(
+        *item, F.size("part.tokens").alias("covered"), "part.changes"
     )
     pairs = F.array_distinct(F.transform("changes", lambda c: F.struct(c["old"], c["new"])))
     judged = together.select(

@@ -40,6 +40,13 @@ def test_leaks_with_other_numbers_and_names_are_found(spark):
     assert find_leaks(docs, benchmark.limit(0)).isEmpty() and find_leaks(docs.limit(0), benchmark).isEmpty()
 
 
+def test_leaks_with_a_word_more_or_less_are_found(spark):
+    words = QUESTION.split()
+    docs = [(1, " ".join([*words[:10], "really", *words[10:]])), (2, " ".join(words[:10] + words[11:])), (3, " ".join(words[:9]))]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, QUESTION)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """The spans that are always reported, by the patterns as they are defined."""
     checks = {
