@@ -5,6 +5,9 @@ stay. Windows over the templates of documents and benchmark items are joined by
 nearly the same distance between document and item are one candidate; it counts as a leak when they cover enough
 of the item and each value of the item's slots became the same value everywhere.
 
+A name is told by its capital letter, which a copy in other letters lacks. So windows that hold names are also
+looked up with the names as plain words in small letters.
+
 The windows of the benchmark also fill a bitmap of fixed size that every task holds, so only document
 windows that probably occur in the benchmark are shuffled.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from riskframe.llm.words import Codes, windows
 
 #: Template tokens in a window, and how many of them must be words. Items with fewer words are not searched for.
 WIDTH, WORDS = 8, 5
-#: Share of an item's template that a document must hold.
+#: Share of an item's words that a document must hold.
 COVERED = 0.6
 #: Words that may be added or left out between two matches of one occurrence.
 SLACK = 5
@@ -61,59 +65,106 @@ _TOKENS = Codes(token_code)
 _VALUES = Codes(lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower()))
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """(codes, places, words): the template's tokens and where in the text's words each begins.
+class Template(NamedTuple):
+    words: list[str]
+    #: The text's tokens with names as plain words, and where in ``words`` each begins.
+    plain: np.ndarray
+    places: np.ndarray
+    #: Which tokens are names, and which begin a slot or word of the template: all but further names in a row.
+    named: np.ndarray
+    first: np.ndarray
+    #: The template's tokens.
+    codes: np.ndarray
 
-    A number and its unit are one slot, as are names in a row. Signs that stand alone are left out.
-    """
+
+def template(text: str | None) -> Template:
+    """A number and its unit are one slot, as are names in a row. Signs that stand alone are left out."""
     words = (text or "").split()
     codes = _TOKENS.of(words)
     places = np.flatnonzero(codes != NOTHING)
     codes = codes[places]
-    if len(codes) > 1:
-        measured = (codes[:-1] == NUMBER) & (codes[1:] == UNIT)
-        codes[:-1][measured] = QUANTITY
-        again = np.concatenate([[False], measured | ((codes[1:] == NAME) & (codes[:-1] == NAME))])
-        codes, places = codes[~again], places[~again]
+    measured = np.zeros(len(codes), dtype=bool)
+    measured[1:] = (codes[:-1] == NUMBER) & (codes[1:] == UNIT)
+    codes, places = codes[~measured], places[~measured]
     codes[codes == NUMBER] = QUANTITY
-    return codes, places, words
-
-
-def _found_windows(text: str | None, widths: list[int], known: np.ndarray | None) -> Iterator[tuple[int, int, list[int], list[int]]]:
-    """(hash, position, places of slots, their values) of each window with enough words, if ``known`` may hold it."""
-    codes, places, words = template(text)
-    literal = np.concatenate([[0], np.cumsum(codes > np.uint64(7))])
-    for width in widths:
-        if not WORDS <= width <= len(codes):
-            continue
-        hashes = windows(codes, width)
-        keep = literal[width:] - literal[:-width] >= WORDS
-        if known is not None:
-            keep &= known[(hashes % np.uint64(BITS)).astype(np.int64)]
-        for at in np.flatnonzero(keep).tolist():
-            slots = [at + k for k in range(width) if codes[at + k] <= 7]
-            yield int(hashes[at].view(np.int64)), at, slots, [int(_VALUES[words[places[k]]]) >> 1 for k in slots]
-
-
-def _cut(name: str, widths: list[int] | None = None, known=None):
-    """A task that lists the windows of texts; without ``widths`` each text has its own, the benchmark's way."""
+    named = codes == NAME
+    first = np.ones(len(codes), dtype=bool)
+    first[1:] = ~(named[1:] & named[:-1])
+    plain = codes.copy()
+    plain[named] = _VALUES.of([words[k] for k in places[named].tolist()]) | np.uint64(8)
+    return Template(words, plain, places, named, first, codes[first])
+
+
+def _among(chosen: np.ndarray, width: int) -> np.ndarray:
+    """How many tokens of each window are ``chosen``."""
+    count = np.concatenate([[0], np.cumsum(chosen)])
+    return count[width:] - count[:-width]
+
+
+def _found_windows(t: Template, widths: list[int], known: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[int]]]:
+    """(hash, position in the template, first token, token after the last, tokens that are slots) of each window
+    with enough words, if ``known`` may hold it."""
+    begins = np.flatnonzero(t.first)
+    ends = np.append(begins[1:], len(t.plain))
+    every = np.arange(len(t.plain))
+    for codes, at, start, end in ((t.codes, np.arange(len(begins)), begins, ends), (t.plain, np.cumsum(t.first) - 1, every, every + 1)):
+        for width in widths:
+            if not WORDS <= width <= len(codes):
+                continue
+            hashes = windows(codes, width)
+            keep = _among(codes > np.uint64(7), width) >= WORDS
+            if codes is t.plain:  # without names the template has the same window
+                keep &= _among(t.named, width) > 0
+            if known is not None:
+                keep &= known[(hashes % np.uint64(BITS)).astype(np.int64)]
+            for k in np.flatnonzero(keep).tolist():
+                slots = start[k : k + width][codes[k : k + width] <= 7].tolist()
+                yield int(hashes[k].view(np.int64)), int(at[k]), int(start[k]), int(end[k + width - 1]), slots
+
+
+def _values(t: Template, slots: list[int]) -> list[int]:
+    return [int(_VALUES[t.words[t.places[k]]]) >> 1 for k in slots]
+
+
+def _item_windows(text: str | None) -> Iterator[tuple]:
+    """A benchmark item's windows, as in ITEM_TYPES."""
+    t = template(text)
+    for width, only in {min(WIDTH, len(t.codes)): t.codes, min(WIDTH, len(t.plain)): t.plain}.items():
+        for found, at, start, end, slots in _found_windows(t, [width], None):
+            same = [k for k in range(start, end) if t.named[k] and t.first[k] and k not in slots]
+            yield len(t.plain), width, found, at, start, end - 1, slots, _values(t, slots), same, _values(t, same)
+
+
+def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("item_id").to_pylist()
+        rows = [(i, *w) for i, text in zip(ids, batch.column("text"), strict=True) for w in _item_windows(text.as_py())]
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), ITEM_ARROW)), names=ITEM)
+
+
+def _cut_docs(widths: list[int], known):
+    """A task that lists the windows of documents that the benchmark may hold."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if known is None else np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
+        bits = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
         for batch in batches:
             rows = []
-            for row_id, text in zip(batch.column(name).to_pylist(), batch.column("text"), strict=True):
-                text = text.as_py()
-                length = 0 if widths else len(template(text)[0])
-                rows += [(row_id, length, *w) for w in _found_windows(text, widths or [min(WIDTH, length)], bits)]
+            for row_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                t = template(text.as_py())
+                rows += [(row_id, found, at, _values(t, slots)) for found, at, _, _, slots in _found_windows(t, widths, bits)]
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names=[name, "length", *WINDOW])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), DOC_ARROW)), names=DOC)
 
     return cut
 
 
-WINDOW = ["hash", "at", "slots", "values"]
-_WINDOW_TYPES = "length long, hash long, at long, slots array<long>, values array<long>"
+_LIST = pa.list_(pa.int64())
+#: ``start`` to ``end`` are the item's tokens in a window; ``same`` are names there that a match has word for word.
+ITEM = ["item_id", "length", "width", "hash", "item_at", "start", "end", "slots", "old", "same", "same_old"]
+ITEM_ARROW = [pa.int64()] * 7 + [_LIST] * 4
+ITEM_TYPES = ", ".join(f"{name} {'long' if kind == pa.int64() else 'array<long>'}" for name, kind in zip(ITEM, ITEM_ARROW, strict=True))
+DOC, DOC_ARROW = ["doc_id", "hash", "at", "new"], [pa.int64()] * 3 + [_LIST]
 
 
 def _bitmap(items: DataFrame) -> bytes:
@@ -135,32 +186,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, covered, n_slots, n_changed) for each benchmark item in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. ``covered`` is
-    the share of the item's template found, ``n_slots`` its numbers and names there and ``n_changed`` how
+    the share of the item's words found, ``n_slots`` its numbers and names there and ``n_changed`` how
     many of those differ from the benchmark. Null and empty texts, and items of fewer than five words
     besides numbers and names, match nothing. Repeated rows of one id count as one; if an item occurs
     several times in a document, the best occurrence is reported.
     """
     spark = docs.sparkSession
     items = stored(
-        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_cut("item_id"), f"item_id long, {_WINDOW_TYPES}"),
-        "benchmark-windows",
+        benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_cut_items, ITEM_TYPES), "benchmark-windows"
     )
-    widths = [r[0] for r in items.select(F.least("length", F.lit(WIDTH))).distinct().collect()]  # WIDTH at most
+    widths = sorted(r[0] for r in items.select("width").distinct().collect())  # WIDTH at most
     known = spark.sparkContext.broadcast(_bitmap(items))
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _cut("doc_id", sorted(widths) or [WIDTH], known), f"doc_id long, {_WINDOW_TYPES}"
+        _cut_docs(widths, known), "doc_id long, hash long, at long, new array<long>"
     )
-    theirs = items.select("item_id", "hash", "length", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("values").alias("item_values"))
-    met = (
-        found.drop("length", "slots").join(theirs, "hash")
-        .select(
-            "doc_id",
-            "item_id",
-            "length",
-            (F.col("at") - F.col("item_at")).alias("shift"),
-            F.sequence("item_at", F.expr(f"item_at + least(length, {WIDTH}) - 1")).alias("tokens"),
-            F.arrays_zip(F.col("item_slots").alias("slot"), F.col("item_values").alias("old"), F.col("values").alias("new")).alias("changes"),
-        )
+    met = found.join(items, "hash").select(
+        "doc_id",
+        "item_id",
+        "length",
+        (F.col("at") - F.col("item_at")).alias("shift"),
+        F.sequence("start", "end").alias("tokens"),
+        F.concat(
+            F.arrays_zip(F.col("slots").alias("slot"), F.col("old").alias("old"), F.col("new").alias("new")),
+            F.arrays_zip(F.col("same").alias("slot"), F.col("same_old").alias("old"), F.col("same_old").alias("new")),
+        ).alias("changes"),
     )
     # words added or left out change the distance a little: what lies so near is judged by itself and together
     item = ["doc_id", "item_id", "length"]

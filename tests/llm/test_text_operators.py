@@ -47,6 +47,13 @@ def test_leaks_with_a_word_more_or_less_are_found(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2}
 
 
+def test_leaks_in_other_letters_are_found(spark):
+    item = "Maria Lopez met Oleg in Paris. They bought 12 apples there. Then Oleg and Maria Lopez went home to Rome by train."
+    docs = [(1, f"so {item.lower()} and on"), (2, item.upper()), (3, item.title()), (4, item.lower().replace("12", "40")), (5, item[:40].lower())]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.covered, r.n_changed) for r in found.collect()} == {(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 1)}
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """The spans that are always reported, by the patterns as they are defined."""
     checks = {
