@@ -6,7 +6,8 @@ nearly the same distance between document and item are one candidate; it counts
 of the item and each value of the item's slots became the same value everywhere.
 
 A name is told by its capital letter, which a copy in other letters lacks. So windows that hold names are also
-looked up with the names as plain words in small letters.
+looked up with the names as plain words in small letters. Items with too few words for any window are looked up
+word for word, with their own numbers.
 
 The windows of the benchmark also fill a bitmap of fixed size that every task holds, so only document
 windows that probably occur in the benchmark are shuffled.
@@ -25,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import read_table, stored
-from riskframe.llm.words import Codes, windows
+from riskframe.llm.words import Codes, windows_of_widths
 
-#: Template tokens in a window, and how many of them must be words. Items with fewer words are not searched for.
+#: Template tokens in a window, and how many of them must be words. Items without such a window are found word for word only.
 WIDTH, WORDS = 8, 5
 #: Share of an item's words that a document must hold.
 COVERED = 0.6
@@ -63,6 +64,8 @@ def token_code(word: str) -> int:
 
 _TOKENS = Codes(token_code)
 _VALUES = Codes(lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower()))
+#: Words as they are, in codes that no template has.
+_EXACT = Codes(lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower() or word, seed=1))
 
 
 class Template(NamedTuple):
@@ -95,31 +98,39 @@ def template(text: str | None) -> Template:
     return Template(words, plain, places, named, first, codes[first])
 
 
-def _among(chosen: np.ndarray, width: int) -> np.ndarray:
-    """How many tokens of each window are ``chosen``."""
-    count = np.concatenate([[0], np.cumsum(chosen)])
-    return count[width:] - count[:-width]
+def _probable(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """Which of the ``hashes`` the bitmap ``known`` holds; all without one."""
+    return np.ones(len(hashes), dtype=bool) if known is None else known[(hashes & np.uint64(BITS - 1)).astype(np.int64)]
 
 
-def _found_windows(t: Template, widths: list[int], known: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[int]]]:
-    """(hash, position in the template, first token, token after the last, tokens that are slots) of each window
-    with enough words, if ``known`` may hold it."""
+def _found_windows(t: Template, widths: list[int], nameless: list[int], known: np.ndarray | None) -> Iterator[tuple[int, int, int, int, int, list[int]]]:
+    """(width, hash, position in the template, first token, last token, tokens that are slots) of each window with
+    enough words, if ``known`` may hold it. Names count as plain words too in windows of the ``nameless`` widths."""
     begins = np.flatnonzero(t.first)
-    ends = np.append(begins[1:], len(t.plain))
-    every = np.arange(len(t.plain))
-    for codes, at, start, end in ((t.codes, np.arange(len(begins)), begins, ends), (t.plain, np.cumsum(t.first) - 1, every, every + 1)):
-        for width in widths:
-            if not WORDS <= width <= len(codes):
+    for codes, sought in ((t.codes, widths), (t.plain, nameless if t.named.any() else [])):
+        words = np.concatenate([[0], np.cumsum(codes > np.uint64(7))])
+        names = np.concatenate([[0], np.cumsum(t.named)])
+        for width, hashes in windows_of_widths(codes, sought):
+            keep = _probable(hashes, known)
+            if not keep.any():
                 continue
-            hashes = windows(codes, width)
-            keep = _among(codes > np.uint64(7), width) >= WORDS
+            keep &= words[width:] - words[:-width] >= WORDS
             if codes is t.plain:  # without names the template has the same window
-                keep &= _among(t.named, width) > 0
-            if known is not None:
-                keep &= known[(hashes % np.uint64(BITS)).astype(np.int64)]
+                keep &= names[width:] - names[:-width] > 0
             for k in np.flatnonzero(keep).tolist():
-                slots = start[k : k + width][codes[k : k + width] <= 7].tolist()
-                yield int(hashes[k].view(np.int64)), int(at[k]), int(start[k]), int(end[k + width - 1]), slots
+                slots = np.flatnonzero(codes[k : k + width] <= 7) + k
+                if codes is t.plain:
+                    yield width, int(hashes[k].view(np.int64)), int(t.first[: k + 1].sum()) - 1, k, k + width - 1, slots.tolist()
+                else:
+                    end = begins[k + width] if k + width < len(begins) else len(t.plain)
+                    yield width, int(hashes[k].view(np.int64)), k, int(begins[k]), int(end) - 1, begins[slots].tolist()
+
+
+def _exact_windows(t: Template, widths: list[int], known: np.ndarray | None) -> Iterator[tuple[int, int, int]]:
+    """(width, hash, position in the text's words) of each window over the words as they are."""
+    for width, hashes in windows_of_widths(_EXACT.of(t.words), widths):
+        for k in np.flatnonzero(_probable(hashes, known)).tolist():
+            yield width, int(hashes[k].view(np.int64)), k
 
 
 def _values(t: Template, slots: list[int]) -> list[int]:
@@ -129,10 +140,17 @@ def _values(t: Template, slots: list[int]) -> list[int]:
 def _item_windows(text: str | None) -> Iterator[tuple]:
     """A benchmark item's windows, as in ITEM_TYPES."""
     t = template(text)
-    for width, only in {min(WIDTH, len(t.codes)): t.codes, min(WIDTH, len(t.plain)): t.plain}.items():
-        for found, at, start, end, slots in _found_windows(t, [width], None):
-            same = [k for k in range(start, end) if t.named[k] and t.first[k] and k not in slots]
-            yield len(t.plain), width, found, at, start, end - 1, slots, _values(t, slots), same, _values(t, same)
+    heads = [k for k in range(len(t.plain)) if t.first[k] and (t.named[k] or t.plain[k] <= 7)]
+    found = False
+    for width, code, at, start, end, slots in _found_windows(t, [min(WIDTH, len(t.codes))], [min(WIDTH, len(t.plain))], None):
+        found = True
+        same = [k for k in heads if start <= k <= end and k not in slots]
+        nameless = not any(t.named[k] for k in slots)
+        yield len(t.plain), width, WORD_KIND if nameless else NAME_KIND, code, at, start, end, slots, _values(t, slots), same, _values(t, same)
+    if len(t.plain) and not found:
+        for width, code, at in _exact_windows(t, [min(WIDTH, len(t.words))], None):
+            same = [k for k in heads if at <= t.places[k] < at + width]
+            yield len(t.words), width, EXACT_KIND, code, at, at, at + width - 1, [], [], same, _values(t, same)
 
 
 def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,16 +161,21 @@ def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), ITEM_ARROW)), names=ITEM)
 
 
-def _cut_docs(widths: list[int], known):
+def _cut_docs(widths: dict[int, list[int]], known):
     """A task that lists the windows of documents that the benchmark may hold."""
 
+    nameless, exact = widths[WORD_KIND], widths[EXACT_KIND]
+    every = sorted({*nameless, *widths[NAME_KIND]})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
         for batch in batches:
             rows = []
             for row_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 t = template(text.as_py())
-                rows += [(row_id, found, at, _values(t, slots)) for found, at, _, _, slots in _found_windows(t, widths, bits)]
+                rows += [(row_id, code, at, _values(t, slots)) for _, code, at, _, _, slots in _found_windows(t, every, nameless, bits)]
+                if exact:
+                    rows += [(row_id, code, at, []) for _, code, at in _exact_windows(t, exact, bits)]
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), DOC_ARROW)), names=DOC)
 
@@ -160,9 +183,11 @@ def _cut_docs(widths: list[int], known):
 
 
 _LIST = pa.list_(pa.int64())
+#: An item's window has names as slots, has none, or is looked up word for word.
+NAME_KIND, WORD_KIND, EXACT_KIND = range(3)
 #: ``start`` to ``end`` are the item's tokens in a window; ``same`` are names there that a match has word for word.
-ITEM = ["item_id", "length", "width", "hash", "item_at", "start", "end", "slots", "old", "same", "same_old"]
-ITEM_ARROW = [pa.int64()] * 7 + [_LIST] * 4
+ITEM = ["item_id", "length", "width", "kind", "hash", "item_at", "start", "end", "slots", "old", "same", "same_old"]
+ITEM_ARROW = [pa.int64()] * 8 + [_LIST] * 4
 ITEM_TYPES = ", ".join(f"{name} {'long' if kind == pa.int64() else 'array<long>'}" for name, kind in zip(ITEM, ITEM_ARROW, strict=True))
 DOC, DOC_ARROW = ["doc_id", "hash", "at", "new"], [pa.int64()] * 3 + [_LIST]
 
@@ -187,15 +212,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored. ``covered`` is
     the share of the item's words found, ``n_slots`` its numbers and names there and ``n_changed`` how
-    many of those differ from the benchmark. Null and empty texts, and items of fewer than five words
-    besides numbers and names, match nothing. Repeated rows of one id count as one; if an item occurs
+    many of those differ from the benchmark. Null and empty texts match nothing. Items with too few words besides
+    numbers match word for word, and so do items of a single word, wherever it stands. Repeated rows of one id count as one; if an item occurs
     several times in a document, the best occurrence is reported.
     """
     spark = docs.sparkSession
     items = stored(
         benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_cut_items, ITEM_TYPES), "benchmark-windows"
     )
-    widths = sorted(r[0] for r in items.select("width").distinct().collect())  # WIDTH at most
+    cut = items.select("kind", "width").distinct().collect()  # WIDTH of each kind at most
+    widths = {kind: sorted(r.width for r in cut if r.kind == kind) for kind in (NAME_KIND, WORD_KIND, EXACT_KIND)}
     known = spark.sparkContext.broadcast(_bitmap(items))
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _cut_docs(widths, known), "doc_id long, hash long, at long, new array<long>"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
@@ -29,13 +31,17 @@ class Codes(dict):
 def windows(codes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` codes; one for all of them where there are fewer, none for none."""
     width = min(width, len(codes))
-    if not width:
-        return codes
-    count = len(codes) - width + 1
-    found = np.zeros(count, dtype=np.uint64)
-    for k in range(width):
-        found *= np.uint64(FACTOR)
-        found += codes[k : k + count]
-    found ^= found >> np.uint64(29)
-    found *= np.uint64(0xBF58476D1CE4E5B9)
-    return found ^ (found >> np.uint64(32))
+    return next(windows_of_widths(codes, [width]))[1] if width else codes
+
+
+def windows_of_widths(codes: np.ndarray, widths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(width, the hashes of :func:`windows`) for each of ``widths`` up to the number of codes, in one pass."""
+    found = codes.copy()
+    for width in range(1, min(max(widths, default=0), len(codes)) + 1):
+        if width > 1:
+            found = found[:-1] * np.uint64(FACTOR)
+            found += codes[width - 1 :]
+        if width in widths:
+            mixed = found ^ (found >> np.uint64(29))
+            mixed *= np.uint64(0xBF58476D1CE4E5B9)
+            yield width, mixed ^ (mixed >> np.uint64(32))

@@ -54,6 +54,13 @@ def test_leaks_in_other_letters_are_found(spark):
     assert {(r.doc_id, r.covered, r.n_changed) for r in found.collect()} == {(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 1)}
 
 
+def test_short_items_are_found(spark):
+    items = [(1, "What is the capital of France?"), (2, "What is 12 + 30 ?"), (3, "1 2 3 4 5 6 7 8 9 10 11 12"), (4, "?")]
+    docs = [(1, "He asked: what is the capital of France? Paris."), (2, "Q: What is 12 + 30 ? A: 42"), (3, "What is 12 + 31 ?"), (4, "0 1 2 3 4 5 6 7 8 9 10 11 12 ?")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.covered, r.n_changed) for r in found.collect()} == {(1, 1, 1, 0), (2, 2, 1, 0), (4, 3, 1, 0)}
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """The spans that are always reported, by the patterns as they are defined."""
     checks = {
