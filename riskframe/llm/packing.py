@@ -21,16 +21,18 @@ from riskframe.llm.tokens import token_ids, tokenizer_text
 
 #: Tokens of a sequence, and the id that ends each document.
 LENGTH, END = 4096, 2
-#: Lengths are planned in steps of so many tokens, rounded up.
+#: Lengths are planned in steps of so many tokens, rounded up. Pieces so short that STEP of them fit into a
+#: sequence are planned in bundles of STEP pieces of one length, which take whole steps.
 STEP = 16
 #: Pieces of one length that one task ranks, about.
 RANKED = 200_000
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"]
 
 
 def pieces_of(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(piece, doc_id, start, length, doc_tokens, ids) for the pieces of each document; ``tokenizer`` is a definition."""
+    """(piece, doc_id, start, length, doc_tokens, ids, ids_crc32) for the pieces of each document; ``tokenizer`` is a definition."""
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,56 +43,78 @@ def pieces_of(docs: DataFrame, tokenizer: str) -> DataFrame:
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id")[at : at + 1000].to_pylist(), batch.column("text")[at : at + 1000], strict=True):
                     ids = np.concatenate([ids_of.of(text.as_py() or ""), end])
-                    rows += [(doc_id, s, len(part := ids[s : s + LENGTH]), len(ids), part.tobytes()) for s in range(0, len(ids), LENGTH)]
-                columns = zip(*rows, strict=True)
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                    for start in range(0, len(ids), LENGTH):
+                        part = ids[start : start + LENGTH]
+                        rows.append((doc_id, start, len(part), len(ids), part.tobytes(), zlib.crc32(part.astype("<u4").tobytes())))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), kinds)), names=PIECE)
 
     cut_docs = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary, ids_crc32 long"
     )
     return cut_docs.select(F.monotonically_increasing_id().alias("piece"), "*")
 
 
-def _places(spark: SparkSession, demand: dict[int, int]) -> DataFrame:
-    """(size, first, last, each, sequence): pieces of a size ranked first to last fill sequences, ``each`` to one."""
+def _items(pieces: dict[int, int]) -> tuple[list[tuple], dict[int, int]]:
+    """What is planned for so many pieces of each length, and how many items of each size in steps there are.
+
+    The first are rows (length, low, high, bundle, size, item): the pieces of a length ranked low to high are
+    the items of that size from number ``item`` on, ``bundle`` pieces to one.
+    """
+    rows: list[tuple] = []
+    demand: dict[int, int] = {}
+    for length, n in sorted(pieces.items()):
+        bundled = n // STEP * STEP if length * STEP <= LENGTH else 0
+        for low, high, bundle, size in ((0, bundled, STEP, length), (bundled, n, 1, -(-length // STEP))):
+            if high > low:
+                rows.append((length, low, high - 1, bundle, size, demand.get(size, 0)))
+                demand[size] = demand.get(size, 0) + (high - low) // bundle
+    return rows, demand
+
+
+def _places(demand: dict[int, int]) -> list[tuple]:
+    """(size, first, last, each, sequence): items of a size numbered first to last fill sequences, ``each`` to one."""
     taken, sequence, rows = dict.fromkeys(demand, 0), 0, []
     for pattern, times in cutting_plan(demand, LENGTH // STEP):
         for size, each in pattern.items():
             rows.append((size, taken[size], taken[size] + each * times - 1, each, sequence))
             taken[size] += each * times
         sequence += times
-    return spark.createDataFrame(rows, "size long, first long, last long, each long, sequence long")
+    return rows
 
 
 def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, start, length, ids, doc_tokens, sequence_id, offset) for each piece of a document.
+    """(doc_id, start, length, doc_tokens, ids, ids_crc32, sequence_id, offset) for each piece of a document.
 
     ``docs`` has doc_id and text; other columns are ignored, a null text is empty and repeated rows are
     packed each. ``start`` counts the document's ids before the piece, ``doc_tokens`` all of them with the
-    closing one. ``ids`` holds little-endian numbers of two bytes, or four if the vocabulary needs them.
+    closing one. ``ids`` holds little-endian numbers of two bytes, or four if the vocabulary needs them;
+    ``ids_crc32`` is the checksum of the ids as numbers of four bytes.
     ``offset`` is the piece's place in its sequence, without gaps from 0.
     """
     spark = docs.sparkSession
     pieces = stored(pieces_of(docs, tokenizer), "pieces")
-    sizes = pieces.select("piece", "length", F.ceil(F.col("length") / STEP).alias("size"))
-    total = sizes.groupBy("size").agg(F.count("*").alias("pieces"))
-    demand = dict(map(tuple, total.collect()))  # LENGTH / STEP sizes at most
-    # a common size is ranked in parts: a number within the part, and the pieces in the parts before
-    parts = max(1, sum(demand.values()) // RANKED) * 16
+    sizes = pieces.select("piece", "length")
+    lengths = dict(map(tuple, sizes.groupBy("length").agg(F.count("*").alias("pieces")).collect()))  # LENGTH at most
+    # a common length is ranked in parts: a number within the part, and the pieces in the parts before
+    parts = max(1, sum(lengths.values()) // RANKED) * 16
     dealt = sizes.withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(parts)))
-    before = dealt.groupBy("size", "part").agg(F.count("*").alias("n")).select(
-        "size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before")
-    )
-    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("size", "part").orderBy("piece")) - 1).join(
-        before, ["size", "part"]
+    before = dealt.groupBy("length", "part").agg(F.count("*").alias("n")).select(
+        "length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before")
     )
-    rank = F.col("before") + F.col("rank")
-    places = _places(spark, demand).withColumnRenamed("size", "place_size")
-    placed = ranked.select("piece", "length", "size", rank.alias("rank")).join(
-        F.broadcast(places), (F.col("size") == F.col("place_size")) & F.col("rank").between(F.col("first"), F.col("last"))
+    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("piece")) - 1).join(
+        before, ["length", "part"]
+    ).select("piece", "length", (F.col("before") + F.col("rank")).alias("rank"))
+    planned, demand = _items(lengths)
+    items = spark.createDataFrame(planned, "of_length long, low long, high long, bundle long, size long, item long")
+    numbered = ranked.join(
+        F.broadcast(items), (F.col("length") == F.col("of_length")) & F.col("rank").between(F.col("low"), F.col("high"))
+    ).select("piece", "length", "size", (F.col("item") + F.floor((F.col("rank") - F.col("low")) / F.col("bundle"))).alias("item"))
+    places = spark.createDataFrame(_places(demand), "of_size long, first long, last long, each long, sequence long")
+    placed = numbered.join(
+        F.broadcast(places), (F.col("size") == F.col("of_size")) & F.col("item").between(F.col("first"), F.col("last"))
     )
-    sequence = F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("each"))
+    sequence = F.col("sequence") + F.floor((F.col("item") - F.col("first")) / F.col("each"))
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece")
     placed = placed.select("piece", "length", sequence.alias("sequence_id")).select(
         "piece", "sequence_id", (F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")).alias("offset")
@@ -98,20 +122,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     return pieces.join(placed, "piece").drop("piece")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ids by the CRC of the ids as numbers of four bytes."""
-    for batch in batches:
-        sums = []
-        for ids, length in zip(batch.column("ids"), batch.column("length").to_pylist(), strict=True):
-            ids = ids.as_py()
-            sums.append(zlib.crc32(np.frombuffer(ids, dtype=f"<u{len(ids) // length}").astype("<u4").tobytes()))
-        at = batch.schema.get_field_index("ids")
-        yield batch.remove_column(at).append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of all documents lies, with a checksum of its token ids."""
     packed = pack(read_table(spark, folder, "documents"), tokenizer_text(TOKENIZER))
-    return packed.mapInArrow(
-        _checksums, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long"
-    )
+    return packed.drop("ids")
