@@ -62,10 +62,10 @@ def token_code(word: str) -> int:
     return xxhash.xxh64_intdigest(bare.lower()) | 8
 
 
-_TOKENS = Codes(token_code)
-_VALUES = Codes(lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower()))
+_TOKENS = Codes(__name__, token_code)
+_VALUES = Codes(__name__, lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower()))
 #: Words as they are, in codes that no template has.
-_EXACT = Codes(lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower() or word, seed=1))
+_EXACT = Codes(__name__, lambda word: xxhash.xxh64_intdigest(_EDGES.sub("", word).lower() or word, seed=1))
 
 
 class Template(NamedTuple):
@@ -272,7 +272,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, docs.doc_id == F.col("leaking_id"), "left_anti")
+    return docs.join(leaks, docs.doc_id == leaks.leaking_id, "left_anti")
 
 
 def leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,10 @@ STEP = 8
 TOLERANCE = 1e-4
 #: Rows of a block when a bucket is split, and n-grams of a block when a group of similar texts is.
 BUCKET_BLOCK, GRAM_BLOCK = 1000, 2_000_000
+#: Texts whose n-grams a task holds at a time.
+SLICE = 500
 
-_CODES = Codes()
+_CODES = Codes(__name__)
 _MIXERS = np.random.default_rng(5).integers(1, 2**63, size=(VALUES, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -59,9 +61,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key, bands and signature of each text with words."""
     for batch in batches:
         texts = batch.column("text")
-        for start in range(0, len(texts), 500):
+        for start in range(0, len(texts), SLICE):
             keys, sets, ids = [], [], []
-            for name, text in zip(batch.column("row_id")[start : start + 500], texts[start : start + 500], strict=True):
+            for name, text in zip(batch.column("row_id")[start : start + SLICE], texts[start : start + SLICE], strict=True):
                 codes = _CODES.of((text.as_py() or "").lower().split())
                 if len(codes):
                     ids.append(name.as_py())
@@ -145,17 +147,19 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(grams(text.as_py())) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("row_id"),
-                batch.column("component"),
-                batch.column("copies"),
-                pa.array([len(x) for x in sets], pa.int64()),
-                pa.array([x.tobytes() for x in sets], pa.binary()),
-            ],
-            names=["row_id", "component", "copies", "n_grams", "grams"],
-        )
+        for start in range(0, batch.num_rows, SLICE):
+            part = batch.slice(start, SLICE)
+            sets = [np.unique(grams(text.as_py())) for text in part.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("row_id"),
+                    part.column("component"),
+                    part.column("copies"),
+                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array([x.tobytes() for x in sets], pa.binary()),
+                ],
+                names=["row_id", "component", "copies", "n_grams", "grams"],
+            )
 
 
 def shared_grams(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
@@ -240,9 +244,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones."""
+    """``docs`` with one document of each group of similar ones, and one row of those with the same doc_id."""
     dropped = similar_documents(docs).filter("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped.hint("shuffle_hash"), docs.doc_id == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped.hint("shuffle_hash"), docs.doc_id == dropped.dropped_id, "left_anti").dropDuplicates(["doc_id"])
 
 
 def similar_text_report(spark: SparkSession, folder: str) -> DataFrame:

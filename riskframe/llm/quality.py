@@ -33,7 +33,7 @@ LEAST = 1e-4
 STRONGEST = 1e6
 
 #: Signs around a word do not belong to it.
-_WORDS = Codes(lambda word: xxhash.xxh64_intdigest(word.strip(".,;:!?()[]\"'") or word))
+_WORDS = Codes(__name__, lambda word: xxhash.xxh64_intdigest(word.strip(".,;:!?()[]\"'") or word))
 #: Kind of each byte of UTF-8: 2 for capitals, 1 for other letters, 0 for the rest.
 _KIND = np.array([2 if 65 <= b <= 90 else int(97 <= b <= 122 or b >= 128) for b in range(256)], dtype=np.uint8)
 
@@ -184,6 +184,10 @@ def shrunk(sites: DataFrame) -> DataFrame:
     ).drop("weight")
 
 
+def _labelled_good() -> Column:
+    return (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+
+
 def judge(docs: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang") -> DataFrame:
     """(doc_id, text_score, site_share, good_score, kept) for each row of ``docs``.
 
@@ -193,8 +197,7 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", section: str
     such, and of repeated labels the worst counts. Without labels all documents are kept. Null and empty
     texts are judged like any other.
     """
-    good = (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    labels = labels.groupBy(F.col("doc_id").alias("doc_id")).agg(F.min(good.cast("double")).alias("good"))
+    labels = labels.groupBy(F.col("doc_id").alias("doc_id")).agg(F.min(_labelled_good().cast("double")).alias("good"))
     rows = docs.select("doc_id", "text", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(section, F.lit("")).alias("section"))
     scored = stored(score_texts(rows, learn_text_model(rows, labels)), "text-scores")
     known = scored.join(labels, "doc_id", "left").withColumn("good", F.coalesce("good", "text_score"))
@@ -213,9 +216,10 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", section: str
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are not kept; rows of one doc_id go together."""
-    bad = judge(docs, labels).filter("NOT kept").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs.doc_id == F.col("bad_id"), "left_anti")
+    """``docs`` without those labelled bad and those not kept; rows of one doc_id go together."""
+    judged = judge(docs, labels).filter("NOT kept").select(F.col("doc_id").alias("bad_id"))
+    bad = judged.union(labels.filter(~_labelled_good()).select("doc_id")).distinct()
+    return docs.join(bad, docs.doc_id == bad.bad_id, "left_anti")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

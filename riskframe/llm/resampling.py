@@ -43,7 +43,7 @@ class Features:
     """Buckets of all runs of up to ``run`` words."""
 
     def __init__(self, run: int):
-        self.run, self.known = run, Codes(_bucket, most=200_000)
+        self.run, self.known = run, Codes(__name__, _bucket, most=200_000)
 
     def of_line(self, words: list[bytes]) -> list[int]:
         longer = (b" ".join(words[i : i + n]) for n in range(2, self.run + 1) for i in range(len(words) - n + 1))

@@ -8,6 +8,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from riskframe.llm.words import Cache
+
 #: Signs at the end of a word. An apostrophe may belong to the letters after it, so it is none of them.
 _SIGNS = re.compile(r"[!-&(-/:-@\[-`{-~]+$")
 
@@ -18,17 +20,16 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class TokenIds(dict):
-    """From a word to its ids as bytes. Emptied when full, which costs time and changes nothing.
+class TokenIds(Cache):
+    """From a word to its ids as bytes.
 
     A tokenizer that ignores case and white space gives a text the ids of its words one after another, so
     each word is encoded once. With any other tokenizer whole texts are encoded.
     """
 
     def __init__(self, definition: str, most: int = 300_000):
-        super().__init__()
+        super().__init__(__name__, most)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.most = most
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.by_word = self.encode("Ab,  cd") == b"".join(map(self.encode, ("ab", ",", "cd")))
         self.plain_letters = self.by_word and self.encode_letters("abcdefg") == self.encode("abcdefg")
@@ -40,21 +41,16 @@ class TokenIds(dict):
         """Ids of a word of small ASCII letters, which needs no normalising or splitting."""
         return np.array([token.id for token in self.tokenizer.model.tokenize(word)], dtype=self.dtype).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
+    def work_out(self, word: str) -> bytes:
         lower = word.lower()
         signs = _SIGNS.search(lower)
         letters = lower[: signs.start()] if signs else lower
         # plain letters, then signs: two tokens' worth of text whose ids other words share
         if letters and letters != word and letters.isalpha() and max(letters) < "Ā":
-            found = self[letters] + (self[signs[0]] if signs else b"")
-        elif letters == word and self.plain_letters and word.isascii() and word.isalpha():
-            found = self.encode_letters(word)
-        else:
-            found = self.encode(word)
-        self[word] = found
-        return found
+            return self[letters] + (self[signs[0]] if signs else b"")
+        if letters == word and self.plain_letters and word.isascii() and word.isalpha():
+            return self.encode_letters(word)
+        return self.encode(word)
 
     def of(self, text: str) -> np.ndarray:
         if self.by_word:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import ClassVar
 
 import numpy as np
 import xxhash
@@ -11,19 +12,41 @@ import xxhash
 FACTOR = 0x9E3779B97F4A7C15
 
 
-class Codes(dict):
-    """A cache from a word to its code. Emptied when full, which costs time and changes nothing."""
+class Cache(dict):
+    """What a task worked out for a word. Emptied when full, which costs time and changes nothing.
 
-    def __init__(self, code=xxhash.xxh64_intdigest, most: int = 500_000):
+    Workers outlive their tasks. Only the caches of one ``user``, an operator, hold anything at a time: those of the
+    last one are emptied when another operator's task begins to fill its own.
+    """
+
+    filled: ClassVar[list[Cache]] = []
+
+    def __init__(self, user: str, most: int):
         super().__init__()
-        self.code, self.most = code, most
+        self.user, self.most = user, most
+
+    def work_out(self, word):
+        raise NotImplementedError
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.most:
+    def __missing__(self, word):
+        if not self:
+            for other in Cache.filled:
+                if other.user != self.user:
+                    other.clear()
+            Cache.filled = [c for c in Cache.filled if c and c is not self] + [self]
+        elif len(self) >= self.most:
             self.clear()
-        self[word] = found = self.code(word)
+        self[word] = found = self.work_out(word)
         return found
 
+
+class Codes(Cache):
+    """From a word to its code."""
+
+    def __init__(self, user: str, code=xxhash.xxh64_intdigest, most: int = 500_000):
+        super().__init__(user, most)
+        self.work_out = code
+
     def of(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 

@@ -11,7 +11,7 @@ import pytest
 from riskframe.llm.archive import build_index, find_captures, read_captures, write_archive
 from riskframe.llm.chat import format_turns, parse, read_back, render
 from riskframe.llm.cutting_stock import cutting_plan
-from riskframe.llm.near_text import similar_documents
+from riskframe.llm.near_text import drop_similar, similar_documents
 from riskframe.llm.near_vectors import similar_vectors
 from riskframe.llm.packing import LENGTH, TOKENIZER, pack
 from riskframe.llm.tokens import TokenIds, tokenizer_text
@@ -132,6 +132,19 @@ def test_packing_keeps_every_id_once(spark, tokenizer):
     assert pack(docs.limit(0), tokenizer).isEmpty()
 
 
+def test_short_documents_fill_sequences(spark, tokenizer):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "'one two three' AS text")
+    packed = pack(docs, tokenizer)
+    assert packed.agg({"length": "max"}).first()[0] == 4
+    assert packed.select("sequence_id").distinct().count() == 10
+
+
+def test_similar_rows_and_repeated_rows_leave_one(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (3, None, "c")], "doc_id long, text string, dropped_id string")
+    assert sorted(r.doc_id for r in drop_similar(docs).collect()) == [1, 3]
+
+
 def test_chat_grammar_round_trip():
     # turns made up from the template's own signs
     signs = ["\\", "### ", "#", " ", ": ", ":", "</turn>", " </turn>\n", "\n", "<", "/", "a", "é", "assistant"]
