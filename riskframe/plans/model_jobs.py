@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassificationModel
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,8 +187,7 @@ def saved_model(spark: SparkSession, name: str, source_dir: str, window: StudyWi
 
 
 def _fit_on_train(m: Matrix, candidate: mdl.Candidate):
-    """Fit on the training officers. Their layout is fixed, as a forest draws its samples by partition and row."""
-    return mdl.fit(candidate, m.train.repartition(8, "UID").sortWithinPartitions("UID"))
+    return mdl.fit(candidate, mdl.fixed_layout(m.train))
 
 
 # ----------------------------------------------------------------------------- fixed forest and evaluation
@@ -578,7 +577,7 @@ def score_officers(
     if path is None:
         m, forest = _fixed_forest(spark, source_dir, model_window, save=False)
         path = save_model(spark, forest, m.params, "forest_fixed", source_dir, model_window)
-    model = RandomForestClassificationModel.load(path + "/model")
+    model = mdl.ForestModel.load(path + "/model")
     params = PrepParams.load(spark, path + "/params")
     version = hashlib.md5((model.uid + params.to_json()).encode()).hexdigest()[:12]
     ff = build_features(Sources(spark, source_dir), window)

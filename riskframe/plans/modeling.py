@@ -2,7 +2,8 @@
 
 Each candidate of a grid is fitted on k-1 folds and scored on the held-out fold; the
 fits run concurrently from a small driver thread pool (each fit is itself a distributed
-Spark ML job), and each held-out fold is scored with one aggregation. The chosen
+Spark ML job), and each held-out fold is scored with one aggregation. Trees and forests are grown once for each
+criterion and fold, as large as the grid asks for; all smaller candidates are read off them. The chosen
 candidate has the highest mean recall (first in grid order on ties) and is refit on all
 training officers.
 """
@@ -15,17 +16,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.evaluation import positive_probability
-from riskframe.session import store_path
+from riskframe.operators.tree_votes import Forest, Limits, confusion_by_limits, forest_of
+from riskframe.session import remove_made, replace_made, store_path
 
 LABEL = "label"
 FEATURES = "features"
@@ -48,9 +52,9 @@ class Candidate:
         """The least rows that a node needs to be split."""
         return dict(self.params).get("min_samples_split", 2)
 
-    def grown(self) -> tuple:
-        """What the fit itself depends on: all but the split minimum."""
-        return self.family, *(p for p in self.params if p[0] != "min_samples_split")
+    @property
+    def limits(self) -> Limits:
+        return Limits(self.get("max_depth"), self.least_split, dict(self.params).get("trees", 1))
 
     def params_text(self) -> str:
         return ", ".join(f"{k}={v}" for k, v in self.params)
@@ -91,6 +95,27 @@ FULL_GRIDS = {
 BEST_FOREST = Candidate("forest", (("criterion", "gini"), ("max_depth", 5), ("min_samples_split", 7), ("trees", 100)))
 
 
+class ForestModel(RandomForestClassificationModel):
+    """A forest whose single trees are not copied into Python objects.
+
+    PySpark reads every attribute of a new model that is no property, among them ``trees``, which costs about
+    10 ms for each tree.
+    """
+
+    @property
+    def trees(self):
+        raise AttributeError("read the trees from the saved model")
+
+    @classmethod
+    def load(cls, path: str) -> ForestModel:
+        return cls(SparkSession.active()._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel.load(path))
+
+
+class ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def with_split_minimum(model, least: int):
     """A fitted tree or forest in which every node of fewer than ``least`` rows is a leaf.
 
@@ -102,9 +127,8 @@ def with_split_minimum(model, least: int):
         return model
     spark = SparkSession.active()
     path = store_path(spark, "models", "grown", uuid.uuid4().hex)
-    for copy in ("whole", "cut"):
-        model.write().save(f"{path}/{copy}")
-    saved = spark.read.parquet(f"{path}/whole/data")
+    model.write().save(path)
+    saved = spark.read.parquet(f"{path}/data")
     in_forest = "nodeData" in saved.columns
     nodes = saved if in_forest else saved.select(F.struct("*").alias("nodeData"))
     node = F.col("nodeData")
@@ -121,8 +145,11 @@ def with_split_minimum(model, least: int):
     for name, value in leaf.items():
         node = node.withField(name, F.when(F.col("nodeData.rawCount") < least, value).otherwise(F.col(f"nodeData.{name}")))
     nodes = nodes.withColumn("nodeData", node)
-    (nodes if in_forest else nodes.select("nodeData.*")).write.mode("overwrite").parquet(f"{path}/cut/data")
-    return type(model).load(f"{path}/cut")
+    (nodes if in_forest else nodes.select("nodeData.*")).write.parquet(f"{path}/cut")
+    replace_made(spark, f"{path}/data", f"{path}/cut")
+    cut = type(model).load(path)
+    remove_made(spark, path)
+    return cut
 
 
 def _memory_mb(text: str) -> int:
@@ -176,7 +203,7 @@ def make_estimator(c: Candidate, n_train: int, memory_mb: int = 256):
             seed=TREE_SEED, cacheNodeIds=True, maxMemoryInMB=memory_mb,
         )
     if c.family == "forest":
-        return RandomForestClassifier(
+        return ForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, impurity=c.get("criterion"),
             maxDepth=c.get("max_depth"), numTrees=c.get("trees"), featureSubsetStrategy="sqrt", seed=FOREST_SEED,
             cacheNodeIds=True, maxMemoryInMB=memory_mb,
@@ -217,21 +244,98 @@ def score(model, rows: DataFrame, keep: Sequence[str] = ("UID", LABEL)) -> DataF
     return out.withColumn("prediction", F.col("probability") > F.lit(0.5))
 
 
-def fold_metrics(scored: DataFrame) -> tuple[float, float, float]:
+def rates(tp: int, fp: int, fn: int, tn: int) -> tuple[float, float, float]:
     """(recall, precision, balanced accuracy) of the positive class; precision 0 with no prediction."""
-    y = F.col(LABEL) == 1.0
-    p = F.col("prediction")
-    r = scored.agg(
-        F.count_if(y & p).alias("tp"), F.count_if(~y & p).alias("fp"),
-        F.count_if(y & ~p).alias("fn"), F.count_if(~y & ~p).alias("tn"),
-    ).first()
-    tp, fp, fn, tn = r["tp"], r["fp"], r["fn"], r["tn"]
     recall = tp / (tp + fn) if tp + fn else 0.0
     precision = tp / (tp + fp) if tp + fp else 0.0
     specificity = tn / (tn + fp) if tn + fp else 0.0
     return recall, precision, (recall + specificity) / 2
 
 
+def fold_metrics(scored: DataFrame) -> tuple[float, float, float]:
+    y = F.col(LABEL) == 1.0
+    p = F.col("prediction")
+    r = scored.agg(F.count_if(y & p), F.count_if(~y & p), F.count_if(y & ~p), F.count_if(~y & ~p)).first()
+    return rates(*r)
+
+
+#: Trees that are grown in one fit. Larger forests are put together from several, each with a seed of its own.
+GROWN = 500
+
+
+def _fits(sizes: Iterable[int]) -> list[int]:
+    """How many trees to grow in each fit, so that every forest of ``sizes`` is made of the first fits."""
+    fits: list[int] = []
+    for size in sorted(set(sizes)):
+        while sum(fits) < size:
+            fits.append(min(GROWN, size - sum(fits)))
+    return fits
+
+
+def _saved_nodes(model) -> DataFrame:
+    """The node table of a fitted tree or forest, as :func:`forest_of` takes it."""
+    spark = SparkSession.active()
+    path = store_path(spark, "models", "grown", uuid.uuid4().hex)
+    model.write().save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    if "nodeData" not in saved.columns:
+        saved = saved.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
+    stats = F.col("nodeData.impurityStats")
+    nodes = saved.select(
+        F.col("treeID").alias("tree"),
+        "nodeData.id",
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.coalesce(F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)), F.lit(0.0)).alias("threshold"),
+        F.col("nodeData.rawCount").alias("rows"),
+        (F.coalesce(F.get(stats, F.lit(1)), F.lit(0.0)) / F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)).alias("vote"),
+        "nodeData.prediction",
+    ).toPandas()
+    remove_made(spark, path)
+    return nodes
+
+
+def fixed_layout(rows: DataFrame) -> DataFrame:
+    """Rows in a fixed layout, as a forest draws its samples by partition and row."""
+    return rows.repartition(8, "UID").sortWithinPartitions("UID")
+
+
+def _grown_metrics(train: DataFrame, candidates: Sequence[Candidate], k: int, pool: ThreadPoolExecutor) -> list[list[tuple]]:
+    """Metrics of each fold for each of the trees or forests in ``candidates``.
+
+    For each criterion and fold, trees are grown to the greatest depth and number of the grid. Every
+    candidate is a part of them.
+    """
+    memory = tree_memory_mb(train.sparkSession)
+    fits = _fits(c.limits.trees for c in candidates)
+    deepest = max(c.limits.depth for c in candidates)
+    folds = [fixed_layout(with_balanced_weight(rows, *label_counts(rows))).cache() for rows in (train.where(F.col(FOLD) != f) for f in range(k))]
+
+    def grow_some(task: tuple[str, int, int]):
+        criterion, fold, number = task
+        largest = Candidate(candidates[0].family, (("criterion", criterion), ("max_depth", deepest), ("trees", fits[number])))
+        estimator = make_estimator(largest, 0, memory)
+        return _saved_nodes(estimator.setSeed(estimator.getSeed() + number).fit(folds[fold]))
+
+    criteria = list(dict.fromkeys(c.get("criterion") for c in candidates))
+    found: list[list[tuple]] = [[] for _ in candidates]
+    for criterion in criteria:
+        tasks = [(criterion, fold, number) for fold in range(k) for number in range(len(fits))]
+        grown = list(pool.map(grow_some, tasks))
+        members = [i for i, c in enumerate(candidates) if c.get("criterion") == criterion]
+        for fold in range(k):
+            parts = grown[fold * len(fits) : (fold + 1) * len(fits)]
+            trees = pd.concat([part.assign(tree=part["tree"] + sum(fits[:n])) for n, part in enumerate(parts)])
+            forest: Forest = forest_of(trees)
+            counts = confusion_by_limits(forest, train.where(F.col(FOLD) == fold), [candidates[i].limits for i in members], LABEL, FEATURES)
+            for number, i in enumerate(members):
+                found[i].append(rates(*counts[number]))
+    for rows in folds:
+        rows.unpersist()
+    return found
+
+
 @dataclass
 class CvResult:
     candidate: Candidate
@@ -244,36 +348,26 @@ class CvResult:
 def cross_validate(
     train: DataFrame, candidates: Sequence[Candidate], k: int = 5, parallelism: int | None = None
 ) -> list[CvResult]:
-    """Mean fold metrics of every candidate; ``train`` carries ``fold``, ``label`` and ``features``.
+    """Mean fold metrics of every candidate of one family; ``train`` carries ``fold``, ``label`` and ``features``.
 
-    The matrix has one row per officer, so a single fit uses few tasks; (candidate, fold)
-    fits are submitted concurrently to fill the cluster. By default as many fits run at once
-    as the cluster has task slots, up to 64. Candidates that differ only in the split minimum
-    share one fit.
+    The matrix has one row per officer, so a single fit uses few tasks; fits are submitted concurrently to fill
+    the cluster. By default as many fits run at once as the cluster has task slots, up to 64.
     """
     if parallelism is None:
         parallelism = min(64, train.sparkSession.sparkContext.defaultParallelism)
-    folds = [(train.where(F.col(FOLD) != f), train.where(F.col(FOLD) == f)) for f in range(k)]
-
-    alike: dict[tuple, list[int]] = {}
-    for ci, c in enumerate(candidates):
-        alike.setdefault(c.grown(), []).append(ci)
 
-    def run(task):
-        group, f = task
-        fit_rows, held_out = folds[f]
-        model = grow(candidates[group[0]], fit_rows)
-        limited = ((ci, with_split_minimum(model, candidates[ci].least_split)) for ci in group)
-        return [(ci, fold_metrics(score(m, held_out, keep=(LABEL,)))) for ci, m in limited]
+    def run(task: tuple[Candidate, int]) -> tuple:
+        candidate, fold = task
+        model = fit(candidate, train.where(F.col(FOLD) != fold))
+        return fold_metrics(score(model, train.where(F.col(FOLD) == fold), keep=(LABEL,)))
 
-    tasks = [(group, f) for group in alike.values() for f in range(k)]
-    sums = [[0.0, 0.0, 0.0] for _ in candidates]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for found in pool.map(run, tasks):
-            for ci, metrics in found:
-                for j in range(3):
-                    sums[ci][j] += metrics[j]
-    results = [CvResult(c, s[0] / k, s[1] / k, s[2] / k) for c, s in zip(candidates, sums)]
+        if candidates[0].family in ("decision_tree", "forest"):
+            by_fold = _grown_metrics(train, candidates, k, pool)
+        else:
+            metrics = list(pool.map(run, product(candidates, range(k))))
+            by_fold = [metrics[i * k : (i + 1) * k] for i in range(len(candidates))]
+    results = [CvResult(c, *(sum(m) / k for m in zip(*folds, strict=True))) for c, folds in zip(candidates, by_fold, strict=True)]
     best = max(range(len(results)), key=lambda i: (results[i].mean_recall, -i))
     results[best].chosen = True
     return results

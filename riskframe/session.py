@@ -68,3 +68,22 @@ def store_dir(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_dir(spark).rstrip("/"), *parts])
+
+
+def _file_system(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def replace_made(spark: SparkSession, path: str, by: str) -> None:
+    """Put the folder ``by`` in the place of ``path``; the caller made both in this run."""
+    remove_made(spark, path)
+    files, folder = _file_system(spark, by)
+    if not files.rename(folder, spark._jvm.org.apache.hadoop.fs.Path(path)):
+        raise OSError(f"could not rename {by} to {path}")

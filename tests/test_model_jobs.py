@@ -136,3 +136,24 @@ def test_memory_settings_are_read_in_megabytes():
 
 def test_tree_buffer_stays_within_bounds(spark):
     assert 256 <= mdl.tree_memory_mb(spark) <= 1024
+
+
+def test_candidates_of_one_large_forest_equal_forests_fitted_alone(spark, src):
+    train = mj.build_matrix(spark, src, scale=False).train
+    for grid in (
+        mdl.forest_grid(depths=(3, 6), splits=(2, 7), trees=(20,)),
+        mdl.tree_grid(depths=(2, 9), splits=(2, 10)),
+    ):
+        found = mdl.cross_validate(train, grid, k=2)
+        for result in found:
+            alone = [
+                mdl.fold_metrics(mdl.score(mdl.fit(result.candidate, mdl.fixed_layout(train.where(F.col("fold") != fold))), train.where(F.col("fold") == fold)))
+                for fold in range(2)
+            ]
+            mean = tuple(sum(m) / 2 for m in zip(*alone, strict=True))
+            assert (result.mean_recall, result.mean_precision, result.mean_balanced_accuracy) == pytest.approx(mean), result.candidate
+
+
+def test_forests_of_a_grid_share_their_first_fits():
+    assert mdl._fits((100, 1000, 5000)) == [100, 500, 400, *[500] * 8]
+    assert mdl._fits((1,)) == [1]
