@@ -1,4 +1,4 @@
-"""Landing the raw sources as typed tables, with a quarantine of unreadable date texts."""
+"""Landing the raw sources as typed tables, with a quarantine of values and records that cannot be read."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.functions.dates import is_bad_date_text, parse_date_text
-from riskframe.plans.storage import write_table
+from riskframe.plans.features import source_tag
+from riskframe.plans.storage import write_and_read, write_table
 from riskframe.sources import DATE_COLUMNS, SCHEMAS, SOURCES, read_table
+from riskframe.sources.tables import BROKEN, csv_texts, value_of
 
 
 def _bad_dates(name: str, df: DataFrame) -> DataFrame | None:
@@ -102,6 +105,56 @@ def load_raw_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet")
     return reduce(DataFrame.unionByName, reports)
 
 
+def land_csv_export(spark: SparkSession, source_dir: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed table, unreadable values, broken records) of one gzip CSV export, all stored.
+
+    The file is read once, as gzip cannot be split. Dates become dates and numbers numbers; a value that does not
+    fit is null in the table and stands in the quarantine as it came. Empty fields are null.
+    """
+    fields = SCHEMAS[name].fields
+    texts = write_and_read(spark, csv_texts(spark, source_dir, name), "landing_texts", name)
+    broken = texts.where(F.col(BROKEN).isNotNull()).select(F.lit(name).alias("source"), F.col(BROKEN).alias("record"))
+    whole = texts.where(F.col(BROKEN).isNull()).select(*(F.nullif(f.name, F.lit("")).alias(f.name) for f in fields))
+    dates = DATE_COLUMNS.get(name, ())
+    values = {f.name: parse_date_text(f.name) if f.name in dates else value_of(f) for f in fields}
+    checked = [f.name for f in fields if f.name in dates or f.dataType != T.StringType()]
+    bad = F.array(
+        *(F.when(F.col(c).isNotNull() & values[c].isNull(), F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))) for c in checked)
+    ) if checked else F.array().cast("array<struct<column:string,raw:string>>")
+    unreadable = whole.select(F.explode(F.array_compact(bad)).alias("bad")).select(F.lit(name).alias("source"), "bad.column", "bad.raw")
+    return (
+        write_and_read(spark, whole.select(*(value.alias(c) for c, value in values.items())), "landing", name),
+        write_and_read(spark, unreadable, "landing_quarantine", name),
+        write_and_read(spark, broken, "landing_broken_records", name),
+    )
+
+
+def load_csv_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the ten gzip CSV exports as typed tables and report what each column holds.
+
+    One row per source and column: records read, values that fit the column's type, values that do not, and
+    how many different ones fit. Records with too few or too many fields are counted in the stored table
+    ``reports/csv_records`` and kept as text beside the typed tables.
+    """
+    reports, records = [], []
+    for name in SOURCES:
+        table, unreadable, broken = land_csv_export(spark, source_dir, name)
+        # different values are counted by digest, as texts may be long
+        cells = F.array(*(F.struct(F.lit(c).alias("column"), F.md5(F.col(c).cast("string")).alias("value")) for c in table.columns))
+        filled = table.select(F.explode(cells).alias("cell")).select("cell.*").groupBy("column", "value").agg(F.count("*").alias("n"))
+        by_column = filled.groupBy("column").agg(
+            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"), F.count("value").alias("distinct_values")
+        )
+        bad = unreadable.groupBy("column").agg(F.count("*").alias("unreadable"))
+        columns = spark.createDataFrame([(c,) for c in table.columns], "column string")
+        counted = columns.join(by_column, "column", "left").join(bad, "column", "left").crossJoin(table.agg(F.count("*").alias("rows")))
+        zero = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("filled", "unreadable", "distinct_values")}
+        reports.append(counted.select(F.lit(name).alias("source"), "column", "rows", *zero.values()))
+        records.append(broken.agg(F.count("*").alias("broken_records")).select(F.lit(name).alias("source"), "broken_records"))
+    write_table(spark, reduce(DataFrame.unionByName, records), "reports", "csv_records", source_tag(source_dir))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _load_raw_sources_sql() -> str:
     from riskframe.plans.sql_parts import valid_date
 

@@ -501,28 +501,31 @@ def naive_bayes_params(spark: SparkSession, source_dir: str, window: StudyWindow
 
 
 def base_tree_rules(spark: SparkSession, source_dir: str, window: StudyWindow = W, max_depth: int = 30) -> DataFrame:
-    """Fit one unweighted decision tree on the training matrix and list its split rules with feature names.
+    """Fit one unweighted decision tree on the training matrix and list its nodes as readable rules.
 
-    The tree grows until its leaves are pure; 30 is the greatest depth that Spark allows.
+    One row per node: its number and depth, the conditions that lead to it, the officers there, the share of them
+    with a severe complaint, what the tree says, and whether it stops there. The tree grows until its leaves are
+    pure; 30 is the greatest depth that Spark allows.
     """
     m = build_matrix(spark, source_dir, window, scale=False)
     model = DecisionTreeClassifier(
         featuresCol=mdl.FEATURES, labelCol=mdl.LABEL, maxDepth=max_depth, seed=mdl.TREE_SEED
     ).fit(m.train)
-    text = model.toDebugString
-    names = m.feature_names
-    import re
-
-    def named(line: str) -> str:
-        return re.sub(r"feature (\d+)", lambda g: repr(names[int(g.group(1))]), line)
-
-    lines = [ln for ln in text.splitlines()[1:] if ln.strip()]
-    rows = [(i, len(ln) - len(ln.lstrip()), named(ln.strip())) for i, ln in enumerate(lines)]
-    schema = T.StructType([
-        T.StructField("line", T.IntegerType()), T.StructField("indent", T.IntegerType()),
-        T.StructField("rule", T.StringType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    nodes = {n.id: n for n in mdl.saved_nodes(model).itertuples()}
+    rows, open_nodes = [], [(0, ())]
+    while open_nodes:
+        number, conditions = open_nodes.pop()
+        node = nodes[number]
+        rows.append((
+            number, len(conditions), " AND ".join(conditions) or "all officers", int(node.rows), float(node.vote), node.prediction == 1.0, node.left < 0,
+        ))
+        if node.left >= 0:
+            name = m.feature_names[node.feature]
+            open_nodes.append((node.right, (*conditions, f"{name} > {node.threshold:g}")))
+            open_nodes.append((node.left, (*conditions, f"{name} <= {node.threshold:g}")))
+    return spark.createDataFrame(
+        rows, "node int, depth int, rule string, officers long, severe_share double, prediction boolean, is_leaf boolean"
+    )
 
 
 # ----------------------------------------------------------------------------- whole job and scoring

@@ -52,6 +52,12 @@ class Candidate:
         """The least rows that a node needs to be split."""
         return dict(self.params).get("min_samples_split", 2)
 
+    @property
+    def fitted(self) -> Candidate:
+        """The candidate that gives the same model: without a penalty, its strength means nothing."""
+        unpenalised = self.family == "logistic" and self.get("penalty") == "none"
+        return Candidate(self.family, (("penalty", "none"),)) if unpenalised else self
+
     @property
     def limits(self) -> Limits:
         return Limits(self.get("max_depth"), self.least_split, dict(self.params).get("trees", 1))
@@ -272,7 +278,7 @@ def _fits(sizes: Iterable[int]) -> list[int]:
     return fits
 
 
-def _saved_nodes(model) -> DataFrame:
+def saved_nodes(model) -> DataFrame:
     """The node table of a fitted tree or forest, as :func:`forest_of` takes it."""
     spark = SparkSession.active()
     path = store_path(spark, "models", "grown", uuid.uuid4().hex)
@@ -316,7 +322,7 @@ def _grown_metrics(train: DataFrame, candidates: Sequence[Candidate], k: int, po
         criterion, fold, number = task
         largest = Candidate(candidates[0].family, (("criterion", criterion), ("max_depth", deepest), ("trees", fits[number])))
         estimator = make_estimator(largest, 0, memory)
-        return _saved_nodes(estimator.setSeed(estimator.getSeed() + number).fit(folds[fold]))
+        return saved_nodes(estimator.setSeed(estimator.getSeed() + number).fit(folds[fold]))
 
     criteria = list(dict.fromkeys(c.get("criterion") for c in candidates))
     found: list[list[tuple]] = [[] for _ in candidates]
@@ -365,8 +371,9 @@ def cross_validate(
         if candidates[0].family in ("decision_tree", "forest"):
             by_fold = _grown_metrics(train, candidates, k, pool)
         else:
-            metrics = list(pool.map(run, product(candidates, range(k))))
-            by_fold = [metrics[i * k : (i + 1) * k] for i in range(len(candidates))]
+            different = list(dict.fromkeys(c.fitted for c in candidates))
+            metrics = list(pool.map(run, product(different, range(k))))
+            by_fold = [metrics[i * k : (i + 1) * k] for i in (different.index(c.fitted) for c in candidates)]
     results = [CvResult(c, *(sum(m) / k for m in zip(*folds, strict=True))) for c, folds in zip(candidates, by_fold, strict=True)]
     best = max(range(len(results)), key=lambda i: (results[i].mean_recall, -i))
     results[best].chosen = True

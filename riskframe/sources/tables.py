@@ -149,21 +149,37 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     :func:`riskframe.plans.landing.load_raw_sources`.
     """
     schema = SCHEMAS[name]
-    path = source_path(source_dir, name, fmt)
     if fmt == "csv":
-        texts = T.StructType([T.StructField(f.name, S) for f in schema])
-        strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "lineSep": "\n", "escape": '"'}
-        return spark.read.schema(texts).options(**strict).csv(path).select(*map(_typed, schema))
-    return spark.read.schema(schema).parquet(path)
+        return csv_texts(spark, source_dir, name, "FAILFAST").select(*map(_typed, schema))
+    return spark.read.schema(schema).parquet(source_path(source_dir, name, fmt))
 
 
-def _typed(field: T.StructField) -> Column:
-    """A text column as its type; a text that does not fit stops the job."""
+#: Column that holds the raw text of a CSV record with too few or too many fields.
+BROKEN = "_broken_record"
+
+
+def csv_texts(spark: SparkSession, source_dir: str, name: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """A CSV export with every field as the text it is, and broken records in the column BROKEN."""
+    texts = T.StructType([T.StructField(f.name, S) for f in SCHEMAS[name]] + [T.StructField(BROKEN, S)] * (mode == "PERMISSIVE"))
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "lineSep": "\n", "escape": '"', "maxCharsPerColumn": -1}
+    reader = spark.read.schema(texts).options(mode=mode, columnNameOfCorruptRecord=BROKEN, **options)
+    return reader.csv(source_path(source_dir, name, "csv"))
+
+
+def value_of(field: T.StructField) -> Column:
+    """A text column as its type, null where it does not fit. Whole numbers may be written like ``123.0``."""
     text = F.col(field.name)
     if field.dataType == S:
         return text
     plain = text if field.dataType == D else F.regexp_replace(text, r"^(-?[0-9]+)\.0*$", "$1")
-    value = plain.try_cast(field.dataType)
+    return plain.try_cast(field.dataType)
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as its type; a text that does not fit stops the job."""
+    if field.dataType == S:
+        return F.col(field.name)
+    text, value = F.col(field.name), value_of(field)
     unreadable = F.raise_error(F.concat(F.lit(f"{field.name} holds no number: "), text)).cast(field.dataType)
     return F.when(text.isNull() | value.isNotNull(), value).otherwise(unreadable).alias(field.name)
 

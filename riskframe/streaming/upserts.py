@@ -1,10 +1,11 @@
 """Incremental loads: merging arriving batches into stored tables, safe to replay and restart.
 
-``complaints_upsert`` merges complaint batches by ``cr_id``. Each committed batch writes a
-new snapshot ``v=<batch id>`` (previous rows whose key is not in the batch, plus the
-batch rows) and then appends its batch id to a commit log. A batch id already in the log
-is skipped, so a replayed batch changes nothing; the streaming checkpoint makes a
-restarted job resume after the last batch it committed.
+``complaints_upsert`` merges complaint batches by ``cr_id``. The table is split into buckets by
+key. A batch writes a new version of the buckets that its keys fall into (their previous rows whose
+key is not in the batch, plus the batch rows) and then one entry to a commit log. Entries name the
+stream and the number of the batch in it: a batch that is already there is skipped, so a replay changes
+nothing, while a stream begun anew, with a new checkpoint, is another stream and delivers everything again.
+The checkpoint makes a restarted job resume after the last batch it committed.
 
 ``feature_table_upsert`` recomputes one study window of the officer feature table and
 replaces only that window's partition of the stored table (dynamic partition overwrite),
@@ -13,9 +14,12 @@ so the table stays keyed by (officer, window).
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions.dates import parse_date_text
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
@@ -26,7 +30,9 @@ from riskframe.plans.storage import read_if_written
 from riskframe.streaming.streams import stream_checkpoint, stream_source
 
 COMPLAINT_COLUMNS = ("cr_id", "incident_date", "complaint_date", "closed_date", "beat", "location", "full_address")
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
+COMMITS = "stream string, batch_id long, version string, buckets array<int>"
+#: Parts of a stored table that are rewritten one by one.
+BUCKETS = 64
 
 
 def typed_complaints(rows: DataFrame) -> DataFrame:
@@ -42,52 +48,61 @@ def typed_complaints(rows: DataFrame) -> DataFrame:
     ).dropDuplicates(["cr_id"])
 
 
-class KeyedSnapshots:
-    """A table keyed by one column, stored as committed snapshots plus a commit log."""
+class KeyedTable:
+    """A table keyed by one column, stored as versions of its buckets plus a commit log."""
 
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def committed(self) -> list[int]:
-        log = read_if_written(self.spark, self.log_path, COMMITS)
-        return sorted(int(r[0]) for r in log.collect()) if log is not None else []
+    def commits(self) -> DataFrame:
+        log = read_if_written(self.spark, f"{self.root}/_commits", COMMITS)
+        return self.spark.createDataFrame([], COMMITS) if log is None else log
 
-    def current(self) -> DataFrame | None:
-        ids = self.committed()
-        if not ids:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={ids[-1]}")
+    def current(self, buckets: Sequence[int] = range(BUCKETS)) -> DataFrame | None:
+        """The rows of these buckets, each in its newest version; None if none of them was ever written."""
+        newest = self.commits().select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
+        # a path for each bucket, however many batches there were
+        paths = [f"{self.root}/rows/{r.version}/bucket={r.bucket}" for r in newest.collect() if r.bucket in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+    def merge(self, batch: DataFrame, stream: str, batch_id: int) -> None:
+        """Insert or replace the rows of ``batch``, which has each key once."""
+        if not self.commits().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
             return
-        current = self.current()
-        merged = batch if current is None else current.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], COMMITS).write.mode("append").parquet(self.log_path)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(BUCKETS)).cast("int")
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+        before = self.current(touched)
+        merged = batch if before is None else before.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/rows/{version}")
+        self.spark.createDataFrame([(stream, batch_id, version, touched)], COMMITS).write.mode("append").parquet(f"{self.root}/_commits")
+
 
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the stream that keeps its progress in ``checkpoint``, given when the checkpoint is new."""
+    path = f"{checkpoint.rstrip('/')}/name"
+    if read_if_written(spark, path, "name string") is None:
+        spark.createDataFrame([(uuid.uuid4().hex,)], "name string").write.parquet(path)
+    return spark.read.schema("name string").parquet(path).first().name
 
-def complaints_upsert(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Merge every arriving complaints file into the stored complaints table; return the table."""
+
+def complaints_upsert(spark: SparkSession, source_dir: str, files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
+    """Merge every arriving complaints file into the stored complaints table; return the table.
+
+    A run goes on where the last one with the same ``checkpoint`` stopped.
+    """
     tag = source_tag(source_dir)
-    table = KeyedSnapshots(spark, store_path(spark, "tables", "complaints", tag), "cr_id")
+    table = KeyedTable(spark, store_path(spark, "tables", "complaints", tag), "cr_id")
     stream = stream_source(spark, source_dir, "complaints", files_per_batch)
+    checkpoint = checkpoint or stream_checkpoint(spark, "complaints_upsert", tag)
+    name = stream_name(spark, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(typed_complaints(batch), batch_id)
+        table.merge(typed_complaints(batch), name, batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", stream_checkpoint(spark, "complaints_upsert", tag))
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     current = table.current()
     if current is None:

@@ -55,6 +55,31 @@ def test_upsert_batches_replay_and_late_rows(spark):
     assert sorted(rows_of(again)) == sorted(rows_of(out))
 
 
+def test_upsert_with_a_new_checkpoint_loses_nothing(spark):
+    # Invented complaint rows
+    root = tempfile.mkdtemp(prefix="riskframe-upsert-")
+    landing = os.path.join(root, "complaints.parquet")
+    for cr_id in "ab":
+        _complaint_batch(spark, landing, [{"cr_id": cr_id, "cv": 1, "incident_date": "2013-01-01", "beat": "old"}])
+    upserts.complaints_upsert(spark, root)
+    _complaint_batch(spark, landing, [{"cr_id": "c", "cv": 1}, {"cr_id": "a", "cv": 2, "incident_date": "2013-01-01", "beat": "new"}])
+    out = upserts.complaints_upsert(spark, root, files_per_batch=1, checkpoint=os.path.join(root, "anew"))
+    assert {r.cr_id: r.beat for r in out.collect()} == {"a": "new", "b": "old", "c": None}
+
+
+def test_a_batch_rewrites_only_its_buckets(spark):
+    table = upserts.KeyedTable(spark, tempfile.mkdtemp(prefix="riskframe-table-") + "/t", "k")
+    assert table.current() is None
+    table.merge(spark.range(200).selectExpr("string(id) AS k", "1 AS v"), "s", 0)
+    table.merge(spark.createDataFrame([("7", 2), ("new", 2)], "k string, v int"), "s", 1)
+    table.merge(spark.createDataFrame([("8", 3)], "k string, v int"), "s", 1)  # a replay
+    table.merge(spark.createDataFrame([], "k string, v int"), "s", 2)
+    rows = {r.k: r.v for r in table.current().collect()}
+    assert len(rows) == 201 and {k for k, v in rows.items() if v != 1} == {"7", "new"}
+    sizes = {r.batch_id: len(r.buckets) for r in table.commits().collect()}
+    assert sizes[0] > 50 and sizes[1] <= 2 and sizes[2] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rolling_windows_equal_single_window_tables(spark, data_root, folder):
     src = os.path.join(data_root, folder)
