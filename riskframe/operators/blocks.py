@@ -182,6 +182,44 @@ def officer_filed_block(party: DataFrame, officer_filed: DataFrame) -> DataFrame
     )
 
 
+# ----------------------------------------------------------------------------- all of them in one pass
+
+
+def complaint_features(
+    flagged_rows: DataFrame,
+    victims: DataFrame,
+    officer_filed: DataFrame,
+    demographics: Mapping[str, Sequence[str]],
+    observed: tuple[int, int],
+    target: tuple[int, int],
+) -> DataFrame:
+    """All that complaints say of each officer in them: the blocks above and the label, in one aggregation.
+
+    ``flagged_rows`` are the party rows of both periods. Victims and officer-filed rows are counted per complaint
+    before they meet them, so no row is multiplied, and rows stay where the join on ``cr_id`` put them until
+    they are summed up per officer.
+    """
+    year = F.year("incident_date")
+    before, later = year.between(*observed), year.between(*target)
+    known, shares = [], []
+    for d, (demographic, values) in enumerate(demographics.items()):
+        known.append(F.count_if(F.col(demographic).isNotNull()).alias(f"_k{d}"))
+        for i, value in enumerate(values):
+            known.append(F.count_if(F.col(demographic) == F.lit(value)).alias(f"_v{d}_{i}"))
+            pairs = (F.sum(F.when(before, F.col(c))) for c in (f"_v{d}_{i}", f"_k{d}"))
+            shares.append(F.try_divide(*pairs).alias(SHARE_PREFIX + value))
+    filed = officer_filed.groupBy("cr_id").agg(F.count(F.lit(1)).alias("_filed"))
+    rows = flagged_rows.where(F.col("UID").isNotNull()).join(victims.groupBy("cr_id").agg(*known), "cr_id", "left").join(filed, "cr_id", "left")
+    return rows.groupBy("UID").agg(
+        *(F.count_if(before & (F.col("bin") == F.lit(b))).alias(b) for b in COMPLAINT_BINS),
+        F.count_if(before & F.col("sustained")).alias("count_sustained"),
+        F.coalesce(F.sum(F.when(before, F.col("days"))), F.lit(0)).cast("long").alias("suspension_days_total"),
+        *shares,
+        F.sum(F.when(before, F.col("_filed"))).alias("officer_filed_complaints"),
+        F.bool_or(later & (F.col("sustained") | (F.col("bin") != F.lit(COMPLAINT_BIN_DEFAULT)))).alias("severe_complaint"),
+    )
+
+
 # ----------------------------------------------------------------------------- settlements
 
 

@@ -15,27 +15,41 @@ def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return found.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def quantiles(values: DataFrame, at: Mapping[str, float]) -> DataFrame:
+#: A quantile is looked for among the values that a sketch places within so many of its own errors.
+ACCURACY, MARGIN = 1000, 2
+
+
+def quantiles(values: DataFrame, at: Mapping[str, float], accuracy: int = ACCURACY) -> DataFrame:
     """(feature, one column per name in ``at``): exact quantiles, interpolated between order statistics.
 
-    Equal values are counted first; running counts over the distinct values then give the places of
-    the two neighbours, so no task holds the values of a column in memory.
+    A sketch with a known error first says between which two values a quantile must lie. All values below are
+    only counted; running counts over the distinct values in between, a few thousandths of all, then
+    give its exact place. Features with few values are searched whole.
     """
-    counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    of_feature = Window.partitionBy("feature")
-    placed = counted.select(
-        "feature",
-        "value",
-        F.sum("n").over(of_feature.orderBy("value")).alias("up_to"),
-    ).join(counted.groupBy("feature").agg(F.sum("n").alias("total")), "feature")
-
-    def quantile(q: float):
-        place = F.lit(float(q)) * (F.col("total") - 1)
-        low = F.min(F.when(F.col("up_to") > F.floor(place), F.col("value")))
-        high = F.min(F.when(F.col("up_to") > F.ceil(place), F.col("value")))
-        return low + (high - low) * F.max(place - F.floor(place))
-
-    return placed.groupBy("feature").agg(*[quantile(q).alias(name) for name, q in at.items()])
+    margin = MARGIN / accuracy
+    shares = [min(max(q + side, 0.0), 1.0) for q in at.values() for side in (-margin, margin)]
+    sketch = values.groupBy("feature").agg(
+        F.percentile_approx("value", shares, accuracy).alias("cuts"), F.count(F.lit(1)).alias("total")
+    )
+    many = F.col("total") >= 10 * accuracy
+
+    def searched(k: int, name: str, q: float):
+        low = F.when(many & F.lit(q > margin), F.col("cuts")[2 * k]).otherwise(F.lit(float("-inf")))
+        high = F.when(many & F.lit(q < 1 - margin), F.col("cuts")[2 * k + 1]).otherwise(F.lit(float("inf")))
+        return F.struct(F.lit(name).alias("name"), (F.lit(float(q)) * (F.col("total") - 1)).alias("place"), low.alias("low"), high.alias("high"))
+
+    ranges = sketch.select("feature", F.explode(F.array(*(searched(k, *one) for k, one in enumerate(at.items())))).alias("range"))
+    # one row for each quantile of each column
+    near = values.join(F.broadcast(ranges.select("feature", "range.*")), "feature").where(F.col("value") <= F.col("high"))
+    counted = near.groupBy("feature", "name", "place", F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy("feature", "name").orderBy(F.asc_nulls_first("value"))
+    placed = counted.withColumn("up_to", F.sum("n").over(in_order))
+    low = F.min(F.when(F.col("up_to") > F.floor("place"), F.col("value")))
+    high = F.min(F.when(F.col("up_to") > F.ceil("place"), F.col("value")))
+    found = placed.groupBy("feature", "name").agg((low + (high - low) * F.max(F.col("place") - F.floor("place"))).alias("quantile"))
+    return found.groupBy("feature").agg(*(F.max(F.when(F.col("name") == name, F.col("quantile"))).alias(name) for name in at))
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

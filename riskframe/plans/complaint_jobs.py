@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.rules import COMPLAINT_BINS, complaint_bin
 from riskframe.operators import blocks
+from riskframe.operators.spread import join_spread
 from riskframe.operators.parties import party_rows, with_party_flags
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
 from riskframe.plans import sql_parts as q
@@ -138,12 +139,12 @@ def target_flags_rows(spark: SparkSession, source_dir: str, window: StudyWindow
     """Each target-period party row with its officer's five target tests.
 
     The tests are computed per officer first (a partial aggregation that tolerates a hot
-    officer) and joined back on UID; null-UID rows get all-false tests.
+    officer) and joined back on UID, a hot officer's rows in several tasks; null-UID rows get all-false tests.
     """
     src = Sources(spark, source_dir)
     rows = _t2_flagged(src, window)
     flags = blocks.target_flags(rows)
-    joined = rows.select("cr_id", "UID", "bin").join(flags, "UID", "left")
+    joined = join_spread(rows.select("cr_id", "UID", "bin"), flags, "UID", "cr_id")
     return joined.select(
         "cr_id",
         "UID",
@@ -289,12 +290,8 @@ def victim_share_rows(spark: SparkSession, source_dir: str, window: StudyWindow
     src = Sources(spark, source_dir)
     rows = _t1_rows(src, window)
     shares = blocks.victim_shares(rows, src.complaints_victims, "race")
-    return (
-        rows.where(F.col("UID").isNotNull())
-        .select("cr_id", "UID")
-        .join(shares.select("UID", "race", "share"), "UID")
-        .select("cr_id", "UID", "race", "share")
-    )
+    named = rows.where(F.col("UID").isNotNull()).select("cr_id", "UID")
+    return join_spread(named, shares.select("UID", "race", "share"), "UID", "cr_id", "inner").select("cr_id", "UID", "race", "share")
 
 
 VICTIM_SHARE_ROWS_SQL = f"""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.rules import ACTION_COMBOS, COMPLAINT_BINS
 from riskframe.operators import blocks
 from riskframe.operators.parties import party_rows, with_party_flags
-from riskframe.operators.spine import population
+from riskframe.operators.spine import still_serving, with_spine_attributes
 from riskframe.periods import DEFAULT_WINDOW, StudyWindow
 from riskframe.plans.storage import write_and_read
 from riskframe.sources import Sources
@@ -85,24 +85,23 @@ def build_features(
 ) -> FeatureFrame:
     """The lazy feature table of ``window`` over the raw sources ``src``."""
     t1a, t1b = window.t1
-    pop = population(src.officer_profiles, src.complaints, src.complaints_accused, window)
-
-    t1 = with_party_flags(party_rows(src.complaints, src.complaints_accused, window.t1))
-    t2 = with_party_flags(party_rows(src.complaints, src.complaints_accused, window.t2))
     victims = src.complaints_victims
     if race_values is None:
         race_values = category_values(victims, "race")
     if gender_values is None:
         gender_values = category_values(victims, "gender")
 
-    complaint = checked_discipline(blocks.complaint_block(t1))
-    shares = blocks.victim_share_block(t1, victims, {"race": list(race_values), "gender": list(gender_values)})
-    filed = blocks.officer_filed_block(t1, src.officer_filed_complaints)
+    # officers of the window are those in its party rows, so one pass gives the population and all complaint blocks
+    rows = with_party_flags(party_rows(src.complaints, src.complaints_accused, window.t1, window.t2))
+    demographics = {"race": list(race_values), "gender": list(gender_values)}
+    complaint = checked_discipline(
+        blocks.complaint_features(rows, victims, src.officer_filed_complaints, demographics, window.t1, window.t2)
+    )
+    spine = still_serving(with_spine_attributes(src.officer_profiles), window.target_first)
     salary, _ = blocks.salary_block(src.salary_ranks, t1a, t1b)
     settlement = blocks.settlement_block(src.settlements, t1a, t1b)
     reports = blocks.report_count_block(src.trr_main, src.trr_officers, t1a, t1b)
     actions = blocks.action_block(src.trr_main, src.trr_officers, src.trr_actions, t1a, t1b)
-    label = blocks.severe_label(t2)
 
     share_cols = [blocks.SHARE_PREFIX + v for v in race_values] + [
         blocks.SHARE_PREFIX + v for v in gender_values if blocks.SHARE_PREFIX + v not in DROPPED_SHARES
@@ -111,8 +110,8 @@ def build_features(
             "count_sustained", "suspension_days_total", "officer_filed_complaints"]
     continuous = share_cols + ["average_salary", "salary_change"] + zero
 
-    df = pop
-    for block in (shares, salary, settlement, reports, actions, complaint, filed, label):
+    df = spine.join(complaint, "UID")
+    for block in (salary, settlement, reports, actions):
         df = df.join(block, "UID", "left")
     out = df.select(
         F.coalesce(F.col(TARGET), F.lit(False)).alias(TARGET),

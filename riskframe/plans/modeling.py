@@ -18,6 +18,7 @@ from itertools import product
 
 import pandas as pd
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LogisticRegression,
     NaiveBayes,
@@ -102,15 +103,15 @@ BEST_FOREST = Candidate("forest", (("criterion", "gini"), ("max_depth", 5), ("mi
 
 
 class ForestModel(RandomForestClassificationModel):
-    """A forest whose single trees are not copied into Python objects.
+    """A forest whose single trees become Python objects only when asked for.
 
     PySpark reads every attribute of a new model that is no property, among them ``trees``, which costs about
     10 ms for each tree.
     """
 
     @property
-    def trees(self):
-        raise AttributeError("read the trees from the saved model")
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return [DecisionTreeClassificationModel(tree) for tree in self._call_java("trees")]
 
     @classmethod
     def load(cls, path: str) -> ForestModel:

@@ -31,6 +31,16 @@ def test_describe_equals_plain_statistics(spark, numbers):
     assert summary.describe(spark.createDataFrame(numbers).limit(0), ["b"]).first()["count"] == 0
 
 
+def test_quantiles_of_many_values_are_exact(spark):
+    draw = np.random.default_rng(3)
+    table = pd.DataFrame({"wide": draw.lognormal(0, 4, 5000), "ties": draw.integers(0, 4, 5000).astype(float), "same": 1.0})
+    at = {"least": 0.0, "low": 0.25, "median": 0.5, "high": 0.999, "most": 1.0}
+    found = summary.quantiles(summary.long_values(spark.createDataFrame(table), list(table)), at, accuracy=100).collect()
+    for row in found:
+        assert [row[name] for name in at] == pytest.approx(table[row.feature].quantile(list(at.values())).tolist())
+    assert len(found) == 3
+
+
 def test_correlations_equal_plain_ones(spark, numbers):
     got = {(r.feature_a, r.feature_b): r for r in summary.correlations(spark.createDataFrame(numbers), list(numbers)).collect()}
     assert set(got) == {("A", "a c"), ("A", "b"), ("a c", "b")}
