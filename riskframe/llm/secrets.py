@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.personal_data import count_of, span_list
-from riskframe.llm.tables import new_path, read_table, with_lookup
+from riskframe.llm.tables import new_path, read_table
+from riskframe.operators.spread import join_spread
 from riskframe.plans.storage import read_if_written
 
 
@@ -129,7 +130,7 @@ def find_secrets(files: DataFrame, path: str, ledger: str, rules: Sequence[Rule]
     with_findings = _ledger(files.sparkSession, ledger).select("content", named.alias("found")).filter(F.size("found") > 0)
     paths = files.select(path, F.sha2(text, 256).alias("content"))
     none = F.array().cast("array<struct<kind:string,start:long,end:long>>")
-    return with_lookup(paths, with_findings, "content", path).withColumn("found", F.coalesce("found", none))
+    return join_spread(paths, with_findings, "content", path).withColumn("found", F.coalesce("found", none))
 
 
 def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,22 +36,3 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = new_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-#: Tasks that the rows of one key are dealt over when they are joined with a lookup table.
-SPREAD = 16
-
-
-def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """``rows`` left-joined with ``lookup`` (one row per ``key``), where one key may hold a third of all rows.
-
-    The rows of a key are dealt over SPREAD tasks by the hash of ``spread_by``, and the lookup row goes to
-    each of them. Null keys match each other.
-    """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
-    copies = lookup.withColumnRenamed(key, "_key").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    )
-    return dealt.join(copies, dealt[key].eqNullSafe(copies["_key"]) & (dealt["_part"] == copies["_copy"]), "left").drop(
-        "_part", "_key", "_copy"
-    )

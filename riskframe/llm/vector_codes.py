@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.cover_tree import codes_and_errors, cover_tree, sums_by_entry
-from riskframe.llm.tables import read_table, stored, with_lookup
+from riskframe.llm.tables import read_table, stored
+from riskframe.operators.spread import join_spread
 
 #: Parts of a vector, entries of a codebook (two hexadecimal digits at most), rounds, and steps in a unit of length.
 PARTS, ENTRIES, ROUNDS, SCALE = 16, 64, 2, 256
@@ -137,7 +138,7 @@ def vector_codes(vectors: DataFrame) -> DataFrame:
     trees, codebooks = learn_codebooks(vectors)
     codes = stored(encode(trees, codebooks), "vector-codes")
     by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
-    return with_lookup(codes, by_label, "label", "vec_id").select(
+    return join_spread(codes, by_label, "label", "vec_id").select(
         "vec_id", "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
     )
 
