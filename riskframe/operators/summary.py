@@ -105,3 +105,17 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "officers",
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation")).alias("correlation"),
     )
+
+
+def greatest_gap(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(``keys``, officers_before, officers, distance): how far two sets of values lie apart, for each of ``keys``.
+
+    ``values`` has ``keys``, value, and ``later``, which says the set. The distance is the largest difference, over
+    all numbers, between the shares of both sets that are at most that number; null if a set is empty.
+    """
+    counted = values.groupBy(*keys, "value").agg(F.count_if(~F.col("later")).alias("a"), F.count_if("later").alias("b"))
+    totals = counted.groupBy(*keys).agg(F.sum("a").alias("officers_before"), F.sum("b").alias("officers"))
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    running = counted.select(*keys, F.sum("a").over(in_order).alias("a"), F.sum("b").over(in_order).alias("b")).join(totals, list(keys))
+    gap = F.abs(F.try_divide("a", "officers_before") - F.try_divide("b", "officers"))
+    return running.groupBy(*keys, "officers_before", "officers").agg(F.max(gap).alias("distance"))

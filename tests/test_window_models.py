@@ -51,3 +51,25 @@ def test_tree_rules_split_all_officers(spark, source):
     assert sum(r.officers for r in leaves) == whole.officers
     assert sum(r.officers * r.severe_share for r in leaves) == pytest.approx(whole.officers * whole.severe_share)
     assert all(r.rule.count(" AND ") == r.depth - 1 for r in rules if r.depth)
+
+
+def test_drift_equals_comparing_all_shares(spark, source):
+    rows, _ = window_models.window_officers(spark, source)
+    table = rows.where("target_first in (2011, 2012)").select("target_first", "birth_year", "trr_total").toPandas()
+    found = {(r.target_year, r.feature): r for r in window_models.feature_drift(spark, source).collect()}
+    for name in ("birth_year", "trr_total"):
+        before, later = (table.loc[table.target_first == year, name].dropna() for year in (2011, 2012))
+        gaps = [abs((before <= x).mean() - (later <= x).mean()) for x in {*before, *later}]
+        row = found[2012, name]
+        assert (row.officers_before, row.officers) == (len(before), len(later)) and row.distance == pytest.approx(max(gaps))
+    assert {year for year, _ in found} == set(range(2004, 2018))
+
+
+def test_renewal_decides_each_year_once(spark, source):
+    first = {r.target_year: r for r in window_models.yearly_model_renewal(spark, source, up_to=2006).collect()}
+    assert set(first) == {2004, 2005, 2006} and first[2004].service_year == 2003
+    later = sorted(window_models.yearly_model_renewal(spark, source, up_to=2007).collect())
+    assert {r.target_year: r for r in later[:3]} == first and len(later) == 4
+    for row, following in zip(later, later[1:]):
+        assert row.replaced == (row.candidate_balanced_accuracy > row.service_balanced_accuracy)
+        assert following.service_year == (row.target_year if row.replaced else row.service_year)
