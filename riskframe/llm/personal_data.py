@@ -9,6 +9,7 @@ nearby that says what it is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,10 +30,22 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_GROUPS = re.compile(r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A card number in groups of four, at the start of a longer run of digits such as one with the expiry month.
+GROUPED_CARD = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?=[ -])")
+#: Phone numbers without a country code that hold brackets or dots.
+LOCAL_PHONE = re.compile(r"(?<![0-9+.])(?:\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{4}|[0-9]{3}\.[0-9]{3,4}\.[0-9]{4})(?![0-9]|\.[0-9])")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
+    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SA": 24, "SE": 24, "SI": 19, "SK": 24,
+    "TR": 26,
+}
+
 #: Score of a proposal by kind, what a word nearby adds, and the score from which a proposal is reported.
-PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.8, "id_number": 0.2, "short card": 0.4, "local phone": 0.2}
+PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.8, "id_number": 0.2, "short card": 0.4, "grouped card": 0.6, "local phone": 0.2}
 SUPPORT, REPORTED = 0.4, 0.6
 #: Words that support a kind when they stand within NEAR characters before the span.
 NEAR = 40
@@ -92,6 +105,8 @@ def _proposals(text: str) -> Iterator[tuple[str, str, int, int]]:
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):
             yield "card", "card" if len(digits) >= 16 else "short card", *m.span()
+        elif (card := GROUPED_CARD.match(text, *m.span())) and luhn(re.sub("[ -]", "", card[0])):
+            yield "card", "grouped card", *card.span()
         elif re.fullmatch(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", m[0]):
             yield "id_number", "id_number", *m.span()
         elif 9 <= len(digits) <= 11 and text[m.start() - 1 : m.start()] not in ("+", "."):
@@ -99,9 +114,28 @@ def _proposals(text: str) -> Iterator[tuple[str, str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", "phone", *m.span()
+    for m in LOCAL_PHONE.finditer(text):
+        yield "phone", "local phone", *m.span()
     for m in IBAN.finditer(text):
-        if 15 <= len(code := m[0].replace(" ", "")) <= 34 and mod97(code):
-            yield "iban", "iban", *m.span()
+        places = [k for k in range(*m.span()) if text[k] != " "][: IBAN_LENGTHS.get(m[0][:2])]  # the next word may look like a part
+        if 15 <= len(places) <= 34 and mod97("".join(text[k] for k in places)):
+            yield "iban", "iban", m.start(), places[-1] + 1
+
+
+def _apart(found: list[Span]) -> list[Span]:
+    """The spans but for weaker ones that overlap one that is always reported."""
+    taken: list[list[int]] = []
+    for s in sorted((s for s in found if s.base), key=lambda s: s.start):
+        if taken and s.start <= taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], s.end)
+        else:
+            taken.append([s.start, s.end])
+
+    def free(s: Span) -> bool:
+        before = bisect_left(taken, [s.end]) - 1  # the last taken stretch that begins before the span ends
+        return before < 0 or taken[before][1] <= s.start
+
+    return [s for s in found if s.base or free(s)]
 
 
 def find_personal_data(text: str | None) -> list[Span]:
@@ -112,9 +146,7 @@ def find_personal_data(text: str | None) -> list[Span]:
         base = prior in ALWAYS
         if base or score >= REPORTED:
             found.append(Span(kind, start, end, round(min(score, 1.0), 2), base))
-    taken = [s for s in found if s.base]
-    found = [s for s in found if s.base or not any(s.start < t.end and t.start < s.end for t in taken)]
-    return sorted(found, key=lambda s: (KINDS.index(s.kind), s.start))
+    return sorted(_apart(found), key=lambda s: (KINDS.index(s.kind), s.start))
 
 
 def mask(text: str | None) -> str | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -94,6 +95,25 @@ def test_weaker_proposals_need_a_checksum_or_a_word_nearby():
     assert mask("write to a@b.co, now") == "write to <email>, now"
 
 
+def test_numbers_next_to_other_text():
+    # the public test number of a card, an example IBAN and invented phone numbers
+    for text, want in (
+        ("card 4111 1111 1111 1111 12/27", ("card", "4111 1111 1111 1111")),
+        ("IBAN BE68 5390 0754 7034 BIC KRED", ("iban", "BE68 5390 0754 7034")),
+        ("phone (202) 555-0100", ("phone", "(202) 555-0100")),
+        ("phone 202.555.0100.", ("phone", "202.555.0100")),
+    ):
+        assert [(s.kind, text[s.start : s.end]) for s in find_personal_data(text)] == [want]
+    assert not find_personal_data("version 202.555.0100 and (202) 555-0100")
+
+
+def test_long_texts_take_time_in_proportion():
+    text = "phone 202 555 0100 or +1 202-555-0100, " * 25_000
+    begun = time.process_time()
+    assert len(find_personal_data(text)) == 50_000
+    assert time.process_time() - begun < 20
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "é a@b.co"), (2, None), (3, ""), (1, "é a@b.co")], "doc_id long, text string")
     found = sorted((r.doc_id, [(s.kind, s.start, s.end) for s in r.found]) for r in personal_data(docs).collect())
