@@ -81,6 +81,21 @@ def cluster(vectors: np.ndarray, clusters: int = CLUSTERS, rounds: int = ROUNDS)
     return centres
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """The SAMPLE different texts of each language with the smallest hashes.
+
+    Only texts whose hash lies below a bound are sent anywhere. The bound follows from the number of different
+    texts and lets through about twice as many as are needed, however large a language is.
+    """
+    hashed = labelled.withColumn("hash", F.xxhash64("text")).withColumn("draw", F.pmod("hash", F.lit(1 << 40)))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    # a row for each language, as the model itself has; without the broadcast all texts of a language would meet
+    low = hashed.join(F.broadcast(sizes), "lang").filter(F.col("draw").cast("double") * F.col("texts") <= F.lit(2.0 * SAMPLE * (1 << 40)))
+    different = low.groupBy("lang", "draw", "hash").agg(F.any_value("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "hash"))
+    return different.withColumn("place", place).filter(F.col("place") <= SAMPLE)
+
+
 def learn_centroids(docs: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray]:
     """(idf, languages, centroids) from the texts of ``docs`` with a lang. What returns has a fixed size per language."""
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
@@ -91,8 +106,7 @@ def learn_centroids(docs: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray]
     counts = np.zeros(DIMENSIONS)
     counts[list(totals)] = list(totals.values())
     idf = np.log((1 + texts) / (1 + counts)) + 0.1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
+    sample = _sample(labelled)
 
     def centroids(group: pa.Table) -> pa.Table:
         counted = [c for c in map(ngram_counts, group["text"].to_pylist()) if c is not None]
