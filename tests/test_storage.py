@@ -8,7 +8,7 @@ import pytest
 
 from riskframe.operators.ranking import balanced_folds
 from riskframe.plans.storage import read_if_written, write_and_read
-from riskframe.streaming.upserts import KeyedSnapshots
+from riskframe.streaming.upserts import KeyedTable
 
 
 def test_a_held_table_survives_the_next_run(spark):
@@ -18,20 +18,21 @@ def test_a_held_table_survives_the_next_run(spark):
 
 
 def test_only_a_missing_commit_log_counts_as_empty(spark, tmp_path):
-    table = KeyedSnapshots(spark, str(tmp_path), "id")
-    assert table.committed() == [] and table.current() is None
-    table.merge(spark.range(3), 0)
-    table.merge(spark.range(2, 4), 1)
-    table.merge(spark.range(100), 1)
-    assert table.committed() == [0, 1]
+    table = KeyedTable(spark, str(tmp_path), "id")
+    assert table.commits().isEmpty() and table.current() is None
+    table.merge(spark.range(3), "s", 0)
+    table.merge(spark.range(2, 4), "s", 1)
+    table.merge(spark.range(100), "s", 1)
+    assert sorted(r.batch_id for r in table.commits().collect()) == [0, 1]
     assert sorted(r.id for r in table.current().collect()) == [0, 1, 2, 3]
+    written = sorted(os.listdir(tmp_path / "rows"))
     # corrupted on purpose
-    for name in os.listdir(table.log_path):
+    for name in os.listdir(tmp_path / "_commits"):
         if name.endswith(".parquet"):
             (tmp_path / "_commits" / name).write_bytes(b"no parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
-        table.merge(spark.range(1), 2)
-    assert not (tmp_path / "v=2").exists()
+        table.merge(spark.range(1), "s", 2)
+    assert sorted(os.listdir(tmp_path / "rows")) == written
 
 
 def test_read_if_written(spark, tmp_path):
