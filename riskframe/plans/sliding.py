@@ -43,10 +43,10 @@ def _fan_out(df: DataFrame, back: int, ahead: int, first_w: int, last_w: int) ->
 
 
 def year_range(complaints: DataFrame) -> tuple[int, int]:
-    """First and last valid incident year (two numbers from one aggregate)."""
+    """First and last valid incident year (two numbers from one aggregate); (1, 0) without a valid date."""
     y = F.year(parse_date_text("incident_date"))
     row = complaints.agg(F.min(y).alias("a"), F.max(y).alias("b")).first()
-    return int(row["a"]), int(row["b"])
+    return (1, 0) if row["a"] is None else (int(row["a"]), int(row["b"]))
 
 
 def sliding_window_features(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.plans import model_jobs, window_models
 from riskframe.plans.sliding import window_label_rates
 
+from .small_tables import write_sources
+
 
 @pytest.fixture(scope="module")
 def source(data_root):
@@ -73,3 +75,11 @@ def test_renewal_decides_each_year_once(spark, source):
     for row, following in zip(later, later[1:]):
         assert row.replaced == (row.candidate_balanced_accuracy > row.service_balanced_accuracy)
         assert following.service_year == (row.target_year if row.replaced else row.service_year)
+
+
+def test_complaints_without_a_valid_date_give_no_windows(spark):
+    # invented complaint
+    source = write_sources(spark, {"complaints": [{"cr_id": "1", "cv": 1, "incident_date": "0000-00-00"}]})
+    assert window_label_rates(spark, source).isEmpty()
+    with pytest.raises(ValueError, match="shorter than one window"):
+        window_models.window_officers(spark, source)
