@@ -52,6 +52,8 @@ class PrepParams:
     means: dict[str, float | None] = field(default_factory=dict)
     stds: dict[str, float] = field(default_factory=dict)
     categories: dict[str, list[str]] = field(default_factory=dict)
+    #: The most frequent value of each categorical column, the first one in order on ties.
+    commonest: dict[str, str] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -118,11 +120,11 @@ def category_of(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(MISSING_CATEGORY))
 
 
-def fit_categories(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct values (null as 'None') of each categorical column among training rows."""
+def fit_categories(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Sorted distinct values (null as 'None') of each categorical column among training rows, with their counts."""
     out = {}
     for c in columns:
-        out[c] = sorted(r[0] for r in train.select(category_of(c).alias("v")).distinct().collect())
+        out[c] = dict(sorted(tuple(r) for r in train.groupBy(category_of(c).alias("v")).count().collect()))
     return out
 
 
@@ -131,6 +133,7 @@ def fit_prep(
 ) -> PrepParams:
     medians = fit_medians(train, continuous)
     means, stds = fit_scaling(train, continuous, medians) if scale else ({}, {})
+    categories = fit_categories(train, categorical)
     return PrepParams(
         continuous=list(continuous),
         categorical=list(categorical),
@@ -138,7 +141,8 @@ def fit_prep(
         medians=medians,
         means=means,
         stds=stds,
-        categories=fit_categories(train, categorical),
+        categories={c: list(counts) for c, counts in categories.items()},
+        commonest={c: max(counts, key=counts.get) for c, counts in categories.items() if counts},
     )
 
 

@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -565,6 +566,19 @@ def model_training_job(
 SCORE_WINDOW = StudyWindow(2013, 2015, 2016, 2016)
 
 
+def _scoring_model(spark: SparkSession, source_dir: str, model_window: StudyWindow) -> tuple[mdl.ForestModel, PrepParams]:
+    """The saved fixed forest with its preparation; fitted and saved first if there is none.
+
+    Models saved without their most frequent categories cannot explain a score and are fitted anew.
+    """
+    path = saved_model(spark, "forest_fixed", source_dir, model_window)
+    params = PrepParams.load(spark, path + "/params") if path else None
+    if params is None or params.categorical and not params.commonest:
+        m, forest = _fixed_forest(spark, source_dir, model_window, save=False)
+        path, params = save_model(spark, forest, m.params, "forest_fixed", source_dir, model_window), m.params
+    return mdl.ForestModel.load(path + "/model"), params
+
+
 def score_officers(
     spark: SparkSession,
     source_dir: str,
@@ -576,12 +590,7 @@ def score_officers(
     The model is trained (and saved) first if no saved model exists for these sources.
     Writes the scores table with the model version it used.
     """
-    path = saved_model(spark, "forest_fixed", source_dir, model_window)
-    if path is None:
-        m, forest = _fixed_forest(spark, source_dir, model_window, save=False)
-        path = save_model(spark, forest, m.params, "forest_fixed", source_dir, model_window)
-    model = mdl.ForestModel.load(path + "/model")
-    params = PrepParams.load(spark, path + "/params")
+    model, params = _scoring_model(spark, source_dir, model_window)
     version = hashlib.md5((model.uid + params.to_json()).encode()).hexdigest()[:12]
     ff = build_features(Sources(spark, source_dir), window)
     prepared = apply_prep(ff.df, params, keep=("UID",))
@@ -593,6 +602,46 @@ def score_officers(
     return stored.select("UID", "probability", "prediction")
 
 
+def score_reasons(
+    spark: SparkSession,
+    source_dir: str,
+    window: StudyWindow = SCORE_WINDOW,
+    model_window: StudyWindow = W,
+) -> DataFrame:
+    """How much each feature raises or lowers the score of every officer whom :func:`score_officers` flags.
+
+    ``effect`` is the officer's probability minus the one that the same model gives when only this feature has its
+    typical value: the median of the training officers, or their most frequent category. It is 0 where a value is
+    missing or typical. ``value`` is the officer's own value; null if missing and for categories.
+    """
+    model, params = _scoring_model(spark, source_dir, model_window)
+    names = [*params.continuous, *params.categorical]
+    own = [F.col(f"`{c}`").cast("double") for c in params.continuous] + [F.lit(None).cast("double")] * len(params.categorical)
+    df = build_features(Sources(spark, source_dir), window).df
+    prepared = apply_prep(df, params, keep=("UID", F.array(*own).alias("own")))
+    scored = mdl.score(model, assemble(prepared, params), keep=("UID", "own", mdl.FEATURES))
+    flagged = write_and_read(spark, scored.where("prediction"), "flagged", source_tag(source_dir), window.label)
+
+    # an officer of whom nothing is known but the most frequent categories has typical inputs only
+    unknown = [F.lit(None).cast("double").alias(c) for c in params.continuous]
+    unknown += [F.lit(params.commonest[c]).alias(c) for c in params.categorical]
+    typical = apply_prep(spark.range(1).select(*unknown), params).first()
+    feature_of = list(range(len(params.continuous)))  # by model input
+    feature_of += [len(params.continuous) + k for k, c in enumerate(params.categorical) for _ in params.categories[c]]
+    inputs = F.array(*[F.struct(F.lit(k).alias("feature"), F.lit(v).alias("typical")) for k, v in zip(feature_of, typical, strict=True)])
+
+    each = flagged.select("UID", "own", F.col("probability").alias("score"), mdl.FEATURES, F.posexplode(F.array(*map(F.lit, names))).alias("k", "feature"))
+    changed = F.zip_with(vector_to_array(mdl.FEATURES), inputs, lambda v, i: F.when(i["feature"] == F.col("k"), i["typical"]).otherwise(v))
+    what_if = mdl.score(
+        model,
+        each.withColumn(mdl.FEATURES, array_to_vector(changed)),
+        keep=("UID", "feature", F.get("own", F.col("k")).alias("value"), "score"),
+    )
+    effects = what_if.select("UID", "feature", "value", F.col("score").alias("probability"), (F.col("score") - F.col("probability")).alias("effect"))
+    largest_first = Window.partitionBy("UID").orderBy(F.desc("effect"), "feature")
+    return effects.withColumn("rank", F.row_number().over(largest_first))
+
+
 # ----------------------------------------------------------------------------- SQL statements of the preparation jobs
 
 _POP_SQL = f"""

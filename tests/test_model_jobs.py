@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as ev
+from riskframe.operators.prep import apply_prep, assemble
 from riskframe.plans import model_jobs as mj
 from riskframe.plans import modeling as mdl
+from riskframe.plans.features import build_features
+from riskframe.sources import Sources
 
 from .conftest import assert_same_rows, duck_for, duck_rows, rows_of
 
@@ -127,6 +130,28 @@ def test_score_officers_is_repeatable(spark, src):
     assert all(0.0 <= p <= 1.0 for p in first.values())
 
 
+def test_score_reasons_change_one_feature_at_a_time(spark, src):
+    """Every effect equals that of scoring the officers again with one raw feature changed by hand."""
+    scores = {r.UID: r.probability for r in mj.score_officers(spark, src).where("prediction").collect()}
+    rows = mj.score_reasons(spark, src).collect()
+    model, params = mj._scoring_model(spark, src, mj.W)
+    names = [*params.continuous, *params.categorical]
+    assert scores and sorted((r.UID, r.feature) for r in rows) == sorted((u, f) for u in scores for f in names)
+    assert all(r.probability == scores[r.UID] and -1e-12 <= r.probability - r.effect <= 1 + 1e-12 for r in rows)
+    assert all(r.effect == 0 for r in rows if r.feature in params.medians and r.value in (None, params.medians[r.feature]))
+    for uid in scores:
+        own = sorted((r for r in rows if r.UID == uid), key=lambda r: r.rank)
+        assert own == sorted(own, key=lambda r: (-r.effect, r.feature)) and [r.rank for r in own] == list(range(1, len(own) + 1))
+    features = build_features(Sources(spark, src), mj.SCORE_WINDOW).df
+    races = mj._population(spark, src, mj.W).where("not in_test").groupBy(F.coalesce("race", F.lit("None")).alias("race")).count()
+    race = races.orderBy(F.desc("count"), "race").first().race
+    strongest = max((r for r in rows if r.feature != "race"), key=lambda r: abs(r.effect)).feature
+    for name, typical in ((strongest, params.medians[strongest]), ("race", race)):
+        by_hand = apply_prep(features.withColumn(name, F.lit(typical)), params, keep=("UID",))
+        changed = {r.UID: r.probability for r in mdl.score(model, assemble(by_hand, params), keep=("UID",)).collect()}
+        assert {r.UID: r.effect for r in rows if r.feature == name} == pytest.approx({u: scores[u] - changed[u] for u in scores})
+
+
 def test_memory_settings_are_read_in_megabytes():
     assert mdl._memory_mb("4g") == 4096
     assert mdl._memory_mb("512m") == 512
