@@ -1,8 +1,9 @@
 """Licence scan by canonical digests: a text that says the same as a known licence has the same digest.
 
 Case, punctuation, spacing, copyright lines and spellings that licences treat as equal are normalised away.
-Whole licence texts are searched for anywhere in a document, however it breaks lines and paragraphs, since a
-licence is often quoted inside a longer text. Short notices must be a document, paragraph or line of their
+Whole licence texts are found anywhere in a document, however it breaks lines and paragraphs, since a licence is
+often quoted inside a longer text: wherever the first words of a known text stand, as many words as that text has
+are digested. Short notices must be a document, paragraph or line of their
 own: within a sentence the same words may say something else. All steps are built-in column functions and
 one join with the short table of known digests.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import read_table
@@ -134,6 +135,8 @@ AROUND = 120
 
 #: Known texts of so many words or more count wherever they stand.
 PASSAGE = 20
+#: The first words of a known text, by which its copies are found.
+HEAD = 8
 #: Parts of a document that can equal a known text, largest first.
 SCOPES = ("document", "passage", "paragraph", "line")
 
@@ -145,14 +148,15 @@ def canonical(text: Column) -> Column:
     """Lower-case words with single spaces between them. Line ends stay; null becomes empty."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
     text = F.regexp_replace(text, r"([0-9])\+", "$1 or later ")  # GPLv3+
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    for other, kept in EQUIVALENT.items():
-        text = F.replace(text, F.lit(other), F.lit(kept))
-    return text
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
 def one_line(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """Canonical text in one line and in the spellings that are kept, also of words that a line end parted."""
+    text = F.trim(F.regexp_replace(text, r"\s+", " "))
+    for other, kept in EQUIVALENT.items():
+        text = F.replace(text, F.lit(other), F.lit(kept))
+    return text
 
 
 def running(text: Column) -> Column:
@@ -200,23 +204,29 @@ def known_digests(spark: SparkSession) -> DataFrame:
     return known.select(F.sha2("text", 256).alias("digest"), "text", "licence", "long").distinct()
 
 
-def passages(text: Column, known: list[Row]) -> Column:
-    """(scope, digest, n) of each of the ``known`` texts within ``text``.
+def passages(words: Column, starts: Column, known: list[Row]) -> Column:
+    """(scope, start, n, digest) of each passage of ``words`` that begins like one of the ``known`` texts.
 
-    Found texts are cut out, longest first, so that a text quoted by another one does not count again.
+    A passage has as many words as a known text with the same first words, so it is that text if their digests are
+    equal. ``starts`` are the places of words that a known text begins with.
     """
-    texts = F.array(*[F.struct(F.lit(k.text).alias("text"), F.lit(k.digest).alias("digest")) for k in sorted(known, key=lambda k: (-len(k.text), k.text))])
-    none = F.array().cast("array<struct<scope:int,digest:string,n:bigint>>")
+    lengths: dict[str, set[int]] = {}
+    for text in (k.text.split(" ") for k in known):
+        lengths.setdefault(" ".join(text[:HEAD]), set()).add(len(text))
+    by_head = F.create_map(*[c for head, ns in lengths.items() for c in (F.lit(head), F.array(*map(F.lit, sorted(ns))))])
 
-    def search(state: Column, k: Column) -> Column:
-        rest = F.replace(state["rest"], k["text"], F.lit("\n"))
-        n = (F.length(state["rest"]) - F.length(rest)) / (F.length(k["text"]) - 1)
-        scope = F.when(state["rest"] == k["text"], 0).otherwise(1)
-        one = F.struct(scope.alias("scope"), k["digest"].alias("digest"), n.cast("bigint").alias("n"))
-        more = F.struct(rest.alias("rest"), F.concat(state["found"], F.array(one)).alias("found"))
-        return F.when(F.contains(state["rest"], k["text"]), more).otherwise(state)
+    def said(start: Column, n: Column | int) -> Column:
+        return F.array_join(F.slice(words, start + 1, n), " ")
 
-    return F.aggregate(texts, F.struct(text.alias("rest"), none.alias("found")), search, lambda state: state["found"])
+    def passage(start: Column, n: Column) -> Column:
+        whole = (start == 0) & (n == F.size(words))
+        return F.struct(F.when(whole, 0).otherwise(1).alias("scope"), start.alias("start"), n.alias("n"), F.sha2(said(start, n), 256).alias("digest"))
+
+    def begun(start: Column) -> Column:
+        fitting = F.filter(F.element_at(by_head, said(start, HEAD)), lambda n: start + n <= F.size(words))
+        return F.transform(fitting, lambda n: passage(start, n))
+
+    return F.flatten(F.transform(F.filter(starts, lambda start: said(start, HEAD).isin(*lengths)), begun))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -230,7 +240,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     known = known_digests(docs.sparkSession)
     texts = known.collect()  # as many rows as there are known texts
     longest = max(len(k.text) for k in texts if not k.long) + AROUND
-    text = docs.select("doc_id", canonical(F.col("text")).alias("text"))
+    long = [k for k in texts if k.long]
+    text = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical(F.col("text")).alias("text"))
 
     def of_scope(scope: str, parts: Column) -> Column:
         # every notice has one of these words
@@ -242,14 +253,28 @@ def find_licences(docs: DataFrame) -> DataFrame:
         of_scope("paragraph", F.split("text", r"\n[ \n]*\n")),
         of_scope("line", F.split("text", r"\n")),
     )
+    nowhere = F.lit(None).cast("int")
     notices = F.transform(
         F.filter(parts, lambda p: F.length(p["part"]) <= longest),
-        lambda p: F.struct(p["scope"].alias("scope"), F.sha2(notice(p["part"]), 256).alias("digest"), F.lit(1).cast("bigint").alias("n")),
+        lambda p: F.struct(p["scope"].alias("scope"), nowhere.alias("start"), nowhere.alias("n"), F.sha2(notice(p["part"]), 256).alias("digest")),
     )
-    long = [k for k in texts if k.long]
-    digests = text.select("doc_id", F.explode(F.concat(passages(running(F.col("text")), long), notices)).alias("p")).select("doc_id", "p.*")
-    found = digests.join(F.broadcast(known.drop("text", "long")), "digest")
-    by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.sum("n").alias("n_texts"))
+    first = {k.text.split(" ")[0] for k in long}
+    starts = F.array_compact(F.transform("words", lambda word, place: F.when(word.isin(*first), place)))
+    digests = (
+        text.withColumn("words", F.split(running(F.col("text")), " "))
+        .withColumn("starts", starts)
+        .select("doc_id", "row", F.explode(F.concat(passages(F.col("words"), F.col("starts"), long), notices)).alias("p"))
+        .select("doc_id", "row", "p.*")
+    )
+    # a known text within a longer one does not count again
+    end = F.col("start") + F.col("n")
+    before = Window.partitionBy("doc_id", "row").orderBy("start", F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    found = (
+        digests.join(F.broadcast(known.drop("text", "long")), "digest")
+        .withColumn("within", F.coalesce(F.max(end).over(before) >= end, F.lit(False)))
+        .where(~F.col("within"))
+    )
+    by_scope = found.groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n_texts"))
     return (
         by_scope.groupBy("doc_id", "licence")
         .agg(F.min(F.struct("scope", "n_texts")).alias("first"))

@@ -160,6 +160,33 @@ def test_licence_texts_quoted_in_longer_documents(spark):
     assert found == {(1, "MIT", "passage", 1), (2, "MIT", "document", 1), (3, "MIT", "passage", 1), (4, "ISC", "passage", 2)}
 
 
+def test_licence_passages_equal_a_search_for_each_text(spark):
+    """Documents put together from known texts, their pieces and other words, against a plain search."""
+    known = [k for k in known_digests(spark).collect() if k.long]
+    draw = random.Random(3)
+    docs = []
+    for k in range(60):
+        parts = []
+        for _ in range(draw.randint(1, 4)):
+            words = draw.choice(known).text.split()
+            cut = draw.choice([0, 0, 1, 9, -1])
+            parts += [" ".join(words[cut:] if cut >= 0 else words[:cut]), draw.choice(["", "permission is hereby", "other words"])]
+        docs.append((k, " ".join(" ".join(parts).split())))
+    wanted = set()
+    for k, rest in docs:
+        for one in sorted(known, key=lambda one: -len(one.text)):
+            rest, n = re.subn(rf"(?<!\S){re.escape(one.text)}(?!\S)", "|", rest)
+            wanted |= {(k, one.licence)} if n else set()
+    found = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).where("scope IN ('document', 'passage')")
+    assert {(r.doc_id, r.licence) for r in found.collect()} == wanted
+
+
+def test_repeated_rows_with_licences_count_together(spark):
+    rows = [(1, KNOWN["MIT"][0])] * 2 + [(2, f"{KNOWN['ISC'][0]} {KNOWN['ISC'][0]}")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, "MIT", "document", 2), (2, "ISC", "passage", 2)}
+
+
 def test_common_licences_by_full_text_and_notice(spark):
     full = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
     texts = [(name, f"Read this first.\n\n{text}\n\nThat was all.") for name, text in full.items()]
