@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the raw sources arriving as files.
 
-Each source folder is watched as a file stream (one micro-batch per new file). Aggregates
+Each source folder is watched as a file stream. A micro-batch takes as many new files as
+make up BATCH_BYTES, since each batch costs the same few jobs however little it holds. Aggregates
 keep their state in the query checkpoint (RocksDB state store when the session is built
 with :func:`riskframe.session.build_session`), so a restarted query continues the same
 totals; nothing is dropped for lateness, a late complaint updates its old month.
@@ -23,18 +24,21 @@ from riskframe.session import checkpoint_dir, store_path
 from riskframe.sources.tables import SCHEMAS
 
 
-def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of new files that a micro-batch takes, about.
+BATCH_BYTES = 1 << 30
+
+
+def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw source ``name`` under ``source_dir`` as a file stream with its explicit schema.
 
+    A micro-batch takes ``files_per_batch`` files, or BATCH_BYTES if that is None.
+
     The path is an exact-name pattern, so it works for a single ``<name>.parquet`` file and
     for a ``<name>.parquet`` folder that new files are added to.
     """
     path = f"{source_dir.rstrip('/')}/{name}[.]parquet"
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS[name]).option(*limit).parquet(path)
 
 
 def stream_checkpoint(spark: SparkSession, *parts: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.periods import StudyWindow
-from riskframe.plans.features import build_features
+from riskframe.plans.features import build_features, source_tag
 from riskframe.plans.sliding import sliding_window_features
 from riskframe.sources import SCHEMAS, Sources
 from riskframe.streaming import streams, upserts
@@ -33,6 +33,21 @@ def test_stream_final_result_and_restart(spark, data_root, folder, job, sql):
     assert_same_rows(rows_of(job(spark, src)), first, "after restart")
 
 
+@pytest.mark.parametrize("job,source,row,streams_of_job", [
+    (streams.trr_stream_daily, "trr_main", {"trr_id": 1, "trr_date": "2014-01-01"}, ["trr_daily"]),
+])
+def test_small_files_share_a_batch(spark, job, source, row, streams_of_job):
+    # The same invented row arrives in three files.
+    root = tempfile.mkdtemp(prefix="riskframe-stream-")
+    rows = spark.createDataFrame([tuple(row.get(f.name) for f in SCHEMAS[source].fields)], SCHEMAS[source])
+    for _ in range(3):
+        rows.write.mode("append").parquet(os.path.join(root, f"{source}.parquet"))
+    assert job(spark, root).collect()[0][1] == 1
+    for name in streams_of_job:
+        done = os.listdir(os.path.join(streams.stream_checkpoint(spark, name, source_tag(root)), "commits"))
+        assert [f for f in done if f.isdigit()] == ["0"]
+
+
 def _complaint_batch(spark, folder, rows):
     data = [tuple(r.get(f.name) for f in SCHEMAS["complaints"].fields) for r in rows]
     spark.createDataFrame(data, SCHEMAS["complaints"]).coalesce(1).write.mode("append").parquet(folder)
