@@ -36,6 +36,7 @@ def test_stream_final_result_and_restart(spark, data_root, folder, job, sql):
 @pytest.mark.parametrize("job,source,row,streams_of_job", [
     (streams.trr_stream_daily, "trr_main", {"trr_id": 1, "trr_date": "2014-01-01"}, ["trr_daily"]),
     (streams.accused_stream_officer_totals, "complaints_accused", {"cr_id": "1", "UID": 7}, ["accused_rows", "accused_pairs"]),
+    (streams.complaints_stream_monthly, "complaints", {"cr_id": "1", "incident_date": "2014-01-01"}, ["complaints_monthly"]),
 ])
 def test_small_files_share_a_batch(spark, job, source, row, streams_of_job):
     # The same invented row arrives in three files.
