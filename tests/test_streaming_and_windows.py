@@ -97,6 +97,17 @@ def test_a_batch_rewrites_only_its_buckets(spark):
     assert sizes[0] > 50 and sizes[1] <= 2 and sizes[2] == 0
 
 
+def test_many_batches_rewrite_few_rows(spark):
+    root = tempfile.mkdtemp(prefix="riskframe-table-") + "/t"
+    table = upserts.KeyedTable(spark, root, "k")
+    for n in range(12):
+        rows = spark.range(300 * n, 300 * n + 300).selectExpr("string(id) AS k", f"{n} AS v")
+        table.merge(rows.union(spark.createDataFrame([("same", n)], "k string, v int")), "s", n)
+    found = {r.k: r.v for r in table.current().collect()}
+    assert len(found) == 3601 and found.pop("same") == 11 and all(v == int(k) // 300 for k, v in found.items())
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/rows").count() < 14_000  # 23,000 if each batch rewrote all rows before it
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rolling_windows_equal_single_window_tables(spark, data_root, folder):
     src = os.path.join(data_root, folder)
