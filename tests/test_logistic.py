@@ -29,3 +29,13 @@ def test_regressions_fitted_together_equal_single_fits(matrix):
     for one in found:
         means = [sum(m) / 3 for m in zip(*(want[one.candidate, fold] for fold in range(3)), strict=True)]
         assert [one.mean_recall, one.mean_precision, one.mean_balanced_accuracy] == pytest.approx(means)
+
+
+def test_a_grid_takes_few_jobs(spark, matrix):
+    def newest_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0)
+
+    matrix.count()
+    before = newest_job()
+    mdl.cross_validate(matrix, mdl.logistic_grid(), 3)
+    assert newest_job() - before < 100
