@@ -51,8 +51,11 @@ def fit_window(officers: DataFrame) -> tuple[PrepParams, mdl.ForestModel] | None
     numeric = [c for c in officers.columns if c not in (*ATTRIBUTES, *WINDOW_COLUMNS, TARGET)]
     params = fit_prep(officers, [*BASE_CONTINUOUS, *numeric], CATEGORICAL, scale=True)
     params = replace(params, medians={c: 0.0 if m is None else m for c, m in params.medians.items()})
-    matrix = assemble(apply_prep(officers, params, keep=("UID", label)), params)
-    return params, mdl.fit(mdl.BEST_FOREST, mdl.fixed_layout(matrix).cache())
+    prepared = assemble(apply_prep(officers, params, keep=("UID", label)), params)
+    matrix = mdl.fixed_layout(prepared.select("UID", mdl.LABEL, mdl.FEATURES)).cache()
+    model = mdl.fit(mdl.BEST_FOREST, matrix)
+    matrix.unpersist()
+    return params, model
 
 
 def side_by_side(work: Callable, windows: Iterable) -> list:

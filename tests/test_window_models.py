@@ -36,6 +36,13 @@ def test_features_without_values_and_labels_of_one_kind(spark, source):
     assert window_models.fit_window(officers.where("severe_complaint")) is None
 
 
+def test_a_fitted_window_leaves_no_rows_in_memory(spark, source):
+    rows, windows = window_models.window_officers(spark, source)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    window_models.fit_window(window_models.of_window(rows, windows[3]))
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_a_window_run_again_replaces_its_rows_only(spark, source):
     first = window_models.feature_importance_export(spark, source, [2008, 2009]).collect()
     again = window_models.feature_importance_export(spark, source, [2009]).collect()
