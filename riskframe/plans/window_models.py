@@ -106,10 +106,9 @@ def window_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
             return None
         params, model = fitted
         later = apply_prep(of_window(rows, after), params, keep=("UID", F.col(TARGET).alias(mdl.LABEL)))
-        scored = mdl.score(model, assemble(later, params)).cache()
-        counts, report = confusion_counts(scored).first(), class_report(scored).first()
-        scored.unpersist()
-        found = (counts.population, counts.positives, counts.predicted, counts.tp, report.precision, report.recall, report.balanced_accuracy)
+        counts = confusion_counts(mdl.score(model, assemble(later, params))).first()
+        recall, precision, balanced = mdl.rates(counts.tp, counts.fp, counts.fn, counts.tn)
+        found = (counts.population, counts.positives, counts.predicted, counts.tp, precision, recall, balanced)
         return before.target_first, after.target_first, *found
 
     return spark.createDataFrame(
