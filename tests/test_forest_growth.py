@@ -75,3 +75,24 @@ def test_a_grid_of_large_forests_takes_few_jobs(spark, matrix):
     assert newest_job() - before < 60
     assert len(results) == 8 and sum(r.chosen for r in results) == 1
     assert all(r.mean_balanced_accuracy > 0.8 for r in results)
+
+
+def test_trees_over_one_block_grow_in_one_pass(spark, matrix):
+    """However deep the trees are, a job grows them to the end, with the splits that they have over many blocks."""
+    blocks = fg.row_blocks(matrix, "UID", "label", "features")
+    blocks.table.count()
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    forest = fg.grow_forest(blocks, "entropy", 20, 6, 5)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before <= 3
+    assert forest.level.max() == 6
+
+
+def test_a_large_chosen_forest_is_the_one_that_the_grid_search_grows(matrix):
+    trees, depth, least = mdl.GROWN + 20, 4, 30
+    candidate = mdl.forest_grid(("entropy",), (depth,), (least,), (trees,))[0]
+    model = mdl.fit(candidate, matrix)
+    forest = fg.grow_forest(fg.row_blocks(matrix, "UID", "label", "features"), "entropy", trees, depth, mdl.FOREST_SEED)
+    rows = mdl.score(model, matrix, ("UID", "features")).orderBy("UID").collect()
+    expected = probabilities(forest, np.array([r.features.toArray() for r in rows]), [Limits(depth, least, trees)])[:, 0]
+    assert [r.probability for r in rows] == pytest.approx(expected)
+    assert model.getNumTrees == trees and model.featureImportances.toArray()[0] > 0.5
